@@ -185,8 +185,27 @@ def start_silver_daily(spark: SparkSession, lake: Lakehouse, generation: str | N
     return query
 
 
+class HeaderMismatchError(RuntimeError):
+    """A landed file's header differs from the table's columns."""
+
+
+def _messages(err: BaseException) -> str:
+    """Messages of an error and of every cause beneath it, including the
+    causes carried by the JVM exception behind a Spark error."""
+    parts = [str(err)]
+    origin = getattr(err, "_origin", None)
+    while origin is not None:
+        try:
+            parts.append(str(origin.getMessage()))
+            origin = origin.getCause()
+        except Exception:
+            break
+    return "\n".join(parts)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; then raise the first failure, if any."""
+    """Wait for every query; then raise the first failure, if any. A file
+    whose header does not match the table raises :class:`HeaderMismatchError`."""
     failures = []
     for q in queries:
         try:
@@ -194,6 +213,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
         except Exception as err:
             failures.append(err)
     if failures:
+        text = _messages(failures[0])
+        if HEADER_MISMATCH in text:
+            detail = next((line for line in text.splitlines() if "reading file" in line), "")
+            raise HeaderMismatchError(f"{HEADER_MISMATCH}. {detail}".strip()) from failures[0]
         raise failures[0]
 
 
