@@ -165,10 +165,12 @@ def row_rule_checks(type_mismatch: Column) -> dict[str, Column]:
     ``type_mismatch`` is passed in because it needs the raw text; comparisons
     with null never fail a range rule.
     """
-    measures_bad = F.lit(False)
-    for m in MEASURE_COLUMNS:
-        c = F.col(m)
-        measures_bad = measures_bad | F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False))
+    # One array test rather than a chain of 19 ORs keeps the expression tree
+    # small for the optimizer.
+    measures_bad = F.coalesce(
+        F.exists(F.array(*[F.col(m) for m in MEASURE_COLUMNS]), lambda x: F.isnan(x) | (F.abs(x) == float("inf"))),
+        F.lit(False),
+    )
     totals_negative = F.coalesce(F.col("total_cases") < 0, F.lit(False)) | F.coalesce(
         F.col("total_deaths") < 0, F.lit(False)
     )
@@ -188,9 +190,7 @@ def row_rule_checks(type_mismatch: Column) -> dict[str, Column]:
 def clean_with_rule_checks(feed: DataFrame) -> DataFrame:
     """Cleaned rows with lineage plus one boolean column per row rule
     (``rule_<name>``), computed in the same projection."""
-    mismatch = F.lit(False)
-    for flag in rescued_flags():
-        mismatch = mismatch | flag
+    mismatch = F.exists(F.array(*rescued_flags()), lambda x: x)
     staged = feed.select(
         *silver_projection(),
         raw("source_file").alias("source_file"),

@@ -12,6 +12,7 @@ scan, a projection and a write.
 from __future__ import annotations
 
 import csv
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from vitalstat.operators.daily import FEED_COLUMNS, clean_daily, raw
 from vitalstat.streaming.lakehouse import Lakehouse, record_generation
 
 HEADER_MISMATCH = "CSV header does not conform to the schema"
+NEVER_TOO_OLD = "36500d"
 
 
 @dataclass(frozen=True)
@@ -113,13 +115,16 @@ def _header_guard(names: list[str]) -> tuple[Column, Column]:
 
 
 def bronze_stream(
-    spark: SparkSession, feed: CsvFeed, source_dir: str, names: list[str], lineage: bool = False
+    spark: SparkSession, feed: CsvFeed, source_dir: str, names: list[str], lineage: bool = False,
+    source_root: str | None = None,
 ) -> DataFrame:
     """Streaming rows of every new CSV file in ``source_dir``, all fields as
     text exactly as written (empty field read as null), named by ``names``.
 
     With ``lineage`` each row also carries ``source_file_name`` (base name of
-    its file) and ``ingested_at`` (the time of its micro-batch).
+    its file) and ``ingested_at`` (the time of its micro-batch). With
+    ``source_root`` it carries ``source_file`` (the file's path below that
+    root, with a leading ``/``) and ``file_modified_at`` instead.
     """
     fields = [StructField(n, StringType()) for n in names]
     if feed.trailing_delimiter:
@@ -129,6 +134,9 @@ def bronze_stream(
         .option("multiLine", True)
         .option("escape", '"')
         .option("pathGlobFilter", "*.csv")
+        # Files may land out of order; never skip one for being older than
+        # the newest file already seen (the source's default is seven days).
+        .option("maxFileAge", NEVER_TOO_OLD)
     )
     if feed.lines_above_header == 0:
         rows = reader.option("header", True).option("enforceSchema", False).csv(source_dir)
@@ -145,9 +153,22 @@ def bronze_stream(
             F.col("_metadata.file_name").alias("source_file_name"),
             F.current_timestamp().alias("ingested_at"),
         ]
+    if source_root is not None:
+        out += [
+            relative_path(F.col("_metadata.file_path"), source_root).alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        ]
     return rows.select(*out)
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """A file path below ``root`` (URI scheme and authority ignored), with a
+    leading ``/``."""
+    bare_root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    bare = F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(bare.startswith(bare_root + "/"), F.substring(bare, len(bare_root) + 1, 1 << 30)).otherwise(bare)
+
+
 def _sink(df: DataFrame, spark: SparkSession, lake: Lakehouse, layer: str, table: str, generation: str | None):
     """Append a stream to a layered table, creating it on the first run. The
     table keeps its storage and checkpoint generation across runs."""

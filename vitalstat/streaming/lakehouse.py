@@ -126,3 +126,20 @@ def attach(spark: SparkSession, lake: Lakehouse) -> None:
                 f"CREATE TABLE IF NOT EXISTS {lake.table(row['layer'], row['table_name'])} "
                 f"USING parquet LOCATION '{lake.data_path(row['layer'], row['table_name'], row['generation'])}'"
             )
+
+
+def replace_table(spark: SparkSession, lake: Lakehouse, layer: str, name: str, df: DataFrame, version: str) -> str:
+    """Write ``df`` as version ``version`` of a table and point the table at
+    it. Writing the same version again overwrites only that version's folder,
+    so a replayed step is harmless; readers switch once the folder is
+    complete."""
+    lake.create_layers(spark)
+    path = lake.data_path(layer, name, version)
+    df.write.mode("overwrite").parquet(path)
+    if lake.exists(spark, layer, name):
+        spark.sql(f"ALTER TABLE {lake.table(layer, name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{lake.schema(layer)}.{name}")
+    else:
+        spark.sql(f"CREATE TABLE {lake.table(layer, name)} USING parquet LOCATION '{path}'")
+    record_generation(spark, lake, layer, name, version)
+    return path
