@@ -35,20 +35,20 @@ class CsvFeed:
     earliest landed file (or from the existing table, whose schema is fixed
     at its first refresh). ``lines_above_header`` lines precede the header;
     such files are read without Spark's header handling, and a row counts as
-    data only when all ``required`` fields are present.
+    data only when its first ``required_leading`` fields are all present
+    (identifier columns; the lines above the header lack them).
     """
 
     table: str
     columns: tuple[str, ...] | None = None
     lines_above_header: int = 0
     trailing_delimiter: bool = False
-    required: tuple[str, ...] = ()
+    required_leading: int = 0
 
 
 DAILY_RAW = CsvFeed("daily_raw", tuple(FEED_COLUMNS))
 GDP_RAW = CsvFeed(
-    "gdp_raw", None, lines_above_header=4, trailing_delimiter=True,
-    required=("country_name", "country_code", "indicator_name", "indicator_code"),
+    "gdp_raw", None, lines_above_header=4, trailing_delimiter=True, required_leading=4,
 )
 HEALTH_CENTERS_RAW = CsvFeed("health_centers_density_raw")
 HOSPITAL_BEDS_RAW = CsvFeed("hospital_beds_raw")
@@ -144,7 +144,7 @@ def bronze_stream(
         rows = reader.option("header", False).csv(source_dir)
         is_header, guard = _header_guard(names)
         present = F.lit(True)
-        for n in feed.required:
+        for n in names[: feed.required_leading]:
             present = present & raw(n).isNotNull()
         rows = rows.filter(guard.isNull() & ~is_header & present)
     out = [raw(n).alias(n) for n in names]
