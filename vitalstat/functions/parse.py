@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes of accepted text. ``\z`` anchors at the very end, so a trailing line
-# break never slips through the way it does with ``$``.
-DATE_SHAPE = r"(?s)\A[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?\z"
-WHOLE_NUMBER_SHAPE = r"\A[+-]?[0-9]+\z"
-DECIMAL_SHAPE = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-NAN_SHAPE = r"(?i)\A[+-]?nan\z"
-INFINITY_SHAPE = r"(?i)\A[+-]?infinity\z"
+# Shapes of accepted text, surrounding white space allowed (the casts trim
+# it). ``\z`` anchors at the very end, so a trailing line break never slips
+# through the way it does with ``$``. Checking the shape with one anchored
+# match and leaving the trimming to the cast is much cheaper than rewriting
+# every value first.
+DATE_SHAPE = r"(?s)\A\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?\s*\z"
+WHOLE_NUMBER_SHAPE = r"\A\s*[+-]?[0-9]+\s*\z"
+# A decimal or exponent number with an optional sign, ``NaN``, or
+# ``Infinity`` with an optional sign; letters in any case.
+NUMBER_SHAPE = r"(?i)\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?infinity|nan)\s*\z"
 THREE_CAPITALS_SHAPE = r"\A[A-Z]{3}\z"
 
 # Leading and trailing white space (space, tab, line breaks, form feed).
@@ -54,34 +57,30 @@ def parse_date(c: Column | str) -> Column:
     Surrounding white space is ignored. Impossible days (``2021-02-30``) and
     every other form (``2021/03/04``, ``04/03/2021``) give null.
     """
-    text = strip_whitespace(c)
+    text = as_column(c)
     return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
 
 
 def parse_bigint(c: Column | str) -> Column:
     """Whole-number text with an optional sign; ``'123.0'`` and ``'n/a'`` give null."""
-    text = strip_whitespace(c)
+    text = as_column(c)
     return F.when(text.rlike(WHOLE_NUMBER_SHAPE), text.try_cast("bigint"))
 
 
 def parse_double(c: Column | str) -> Column:
     """Decimal or exponent text as a double, plus ``NaN`` and ``Infinity`` in
     any case. Comma decimals (``'1,5'``), ``'inf'`` and type suffixes give null.
+
+    One anchored match and one cast per value keep the generated code small,
+    so a projection parsing many columns stays within the JIT's method limit.
     """
-    text = strip_whitespace(c)
-    return (
-        F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
-        .when(text.rlike(NAN_SHAPE), F.lit(float("nan")))
-        .when(
-            text.rlike(INFINITY_SHAPE),
-            F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-    )
+    text = as_column(c)
+    return F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Whole-number text, white space ignored, as a 32-bit integer."""
-    text = strip_whitespace(c)
+    text = as_column(c)
     return F.when(text.rlike(WHOLE_NUMBER_SHAPE), text.try_cast("int"))
 
 
