@@ -3,7 +3,8 @@
 Each country's series holds at most one row per day, so the per-country
 group handed to pandas is bounded by the length of the calendar, not by data
 volume. Per country, a damped local trend competes with repeating the last
-value on the country's own most recent days; the better one forecasts.
+level in rolling backtests on the country's own history; the trend is used
+only when it wins clearly and consistently.
 """
 
 from __future__ import annotations
@@ -32,28 +33,50 @@ def _naive(values: np.ndarray, horizon: int) -> np.ndarray:
     return np.full(horizon, max(values[-1], 0.0))
 
 
-CANDIDATES = [("naive", None)] + [("trend", (w, phi)) for w in (7, 14, 28) for phi in (0.8, 0.9, 0.97)]
-
-
-def _predict(values: np.ndarray, horizon: int, method) -> np.ndarray:
-    name, params = method
-    if name == "naive":
-        return _naive(values, horizon)
-    window, phi = params
-    return _damped_trend(values, horizon, window, phi)
-
-
-def forecast_series(values: np.ndarray, horizon: int) -> np.ndarray:
-    """Forecast ``horizon`` steps. The method is chosen by its error on the
-    series' last ``horizon`` points when fitted on the points before them."""
-    best, best_err = CANDIDATES[0], np.inf
-    if len(values) > 2 * horizon:
-        train, held = values[:-horizon], values[-horizon:]
-        for method in CANDIDATES:
-            err = float(np.mean(np.abs(_predict(train, horizon, method) - held)))
-            if err < best_err - 1e-12:
-                best, best_err = method, err
-    out = _predict(values, horizon, best)
+TRENDS = [(w, phi) for w in (7, 14, 28) for phi in (0.5, 0.8, 0.9)]
+
+
+def _backtest(values: np.ndarray, horizon: int, predict, origins: int) -> list[tuple[float, float]]:
+    """(model error, last-value error) at rolling origins one week apart."""
+    out = []
+    for k in range(origins):
+        end = len(values) - 7 * k - horizon
+        if end < 28:
+            break
+        held = values[end:end + horizon]
+        out.append((
+            float(np.mean(np.abs(predict(values[:end]) - held))),
+            float(np.mean(np.abs(_naive(values[:end], horizon) - held))),
+        ))
+    return out
+
+
+def forecast_series(
+    values: np.ndarray, days: np.ndarray, horizon: int, origins: int = 8,
+    max_tail_span: int = 60, margin: float = 0.9, win_share: float = 0.75,
+) -> np.ndarray:
+    """Forecast ``horizon`` steps of one series (``days`` are day numbers).
+
+    The last level is repeated unless a damped local trend is clearly and
+    consistently better on the series' own history: the latest 28 values
+    must lie within ``max_tail_span`` days (a trend over a sparse tail means
+    little), and over up to ``origins`` rolling backtests the trend's mean
+    error must be at most ``margin`` times that of the last level, winning
+    at least ``win_share`` of them.
+    """
+    best, best_err = None, None
+    dense = len(days) >= 28 and days[-1] - days[-28] <= max_tail_span
+    if dense:
+        for window, phi in TRENDS:
+            scores = _backtest(values, horizon, lambda v: _damped_trend(v, horizon, window, phi), origins)
+            if not scores:
+                continue
+            model = np.mean([m for m, _ in scores])
+            naive = np.mean([n for _, n in scores])
+            wins = sum(m < n for m, n in scores)
+            if model <= margin * naive and wins >= win_share * len(scores) and (best_err is None or model < best_err):
+                best, best_err = (window, phi), model
+    out = _naive(values, horizon) if best is None else _damped_trend(values, horizon, *best)
     return np.where(np.isfinite(out), out, max(values[-1], 0.0))
 
 
@@ -69,8 +92,9 @@ def case_forecast(daily: DataFrame, horizon: int = 14, min_days: int = 56) -> Da
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("observation_date")
         values = pdf["new_cases_smoothed"].to_numpy(dtype=float)
+        days = np.array([d.toordinal() for d in pdf["observation_date"]])
         last: dt.date = pdf["observation_date"].iloc[-1]
-        predicted = forecast_series(values, horizon)
+        predicted = forecast_series(values, days, horizon)
         return pd.DataFrame(
             {
                 "country_code": pdf["country_code"].iloc[0],
