@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstat.functions.sql import sql_double, sql_int
 from vitalstat.operators import analysis as an
 from vitalstat.operators import clusters as cl
 from vitalstat.operators import forecast as fc
@@ -18,6 +19,7 @@ from vitalstat.operators import names as nm
 from vitalstat.operators import series as se
 from vitalstat.operators import snapshots as snap
 from vitalstat.operators.daily import valid_daily_rows
+from vitalstat.plans.daily import RESOLVE_DUPLICATES_SQL, VALID_DAILY_SQL
 from vitalstat.sources import tables as tb
 
 
@@ -237,3 +239,160 @@ def continent_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of daily cases per million per continent."""
     return an.approx_quantiles(_dedup(spark, tables_dir), _dimension(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for jobs whose result the SQL can state ----------
+
+
+_NUMBER = "({c} IS NOT NULL AND NOT isnan({c}))"
+
+
+def _num(c: str) -> str:
+    return _NUMBER.format(c=c)
+
+
+MORTALITY_OUTCOME_SQL = f"""
+WITH p AS (SELECT * FROM ({RESOLVE_DUPLICATES_SQL})
+           WHERE observation_date BETWEEN DATE '2020-01-01' AND DATE '2022-12-31'),
+agg AS (
+  SELECT country_code,
+    coalesce(sum(new_deaths) FILTER (WHERE {_num('new_deaths')}), 0) AS deaths,
+    coalesce(sum(new_cases) FILTER (WHERE {_num('new_cases')}), 0) AS cases,
+    arg_max(population, observation_date) FILTER (WHERE population IS NOT NULL) AS population,
+    count(*) FILTER (WHERE {_num('new_deaths')}) AS days_reported
+  FROM p GROUP BY country_code)
+SELECT country_code, deaths, cases, population,
+  CASE WHEN population > 0 THEN deaths * 1000000 / population END AS deaths_per_million,
+  CASE WHEN population > 0 THEN cases * 1000000 / population END AS cases_per_million,
+  days_reported
+FROM agg
+"""
+
+TOP_MORTALITY_COUNTRIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY deaths_per_million DESC, country_code) AS INTEGER) AS rank,
+       country_code, deaths_per_million
+FROM ({MORTALITY_OUTCOME_SQL}) WHERE {_num('deaths_per_million')}
+ORDER BY deaths_per_million DESC, country_code LIMIT 10
+"""
+
+MONTHLY_COUNTRY_TOTALS_SQL = f"""
+SELECT country_code, CAST(date_trunc('month', observation_date) AS DATE) AS month,
+  coalesce(sum(new_cases) FILTER (WHERE {_num('new_cases')}), 0) AS new_cases,
+  coalesce(sum(new_deaths) FILTER (WHERE {_num('new_deaths')}), 0) AS new_deaths,
+  count(*) AS days_reported,
+  arg_max(total_deaths, observation_date) FILTER (WHERE {_num('total_deaths')}) AS month_end_total_deaths
+FROM ({RESOLVE_DUPLICATES_SQL}) GROUP BY ALL
+"""
+
+PEAK_WAVE_SQL = f"""
+WITH d AS (SELECT * FROM ({RESOLVE_DUPLICATES_SQL})),
+c AS (SELECT country_code, observation_date AS peak_cases_date, new_cases_smoothed AS peak_cases_smoothed FROM (
+        SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY new_cases_smoothed DESC, observation_date) AS rn
+        FROM d WHERE {_num('new_cases_smoothed')}) WHERE rn = 1),
+x AS (SELECT country_code, observation_date AS peak_deaths_date, new_deaths_smoothed AS peak_deaths_smoothed FROM (
+        SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY new_deaths_smoothed DESC, observation_date) AS rn
+        FROM d WHERE {_num('new_deaths_smoothed')}) WHERE rn = 1)
+SELECT coalesce(c.country_code, x.country_code) AS country_code, peak_cases_date, peak_cases_smoothed,
+       peak_deaths_date, peak_deaths_smoothed
+FROM c FULL OUTER JOIN x ON c.country_code = x.country_code
+"""
+
+CORRECTION_EVENTS_SQL = f"""
+WITH d AS (SELECT * FROM ({RESOLVE_DUPLICATES_SQL})),
+l AS (SELECT country_code, observation_date, 'cases' AS measure, new_cases AS v FROM d
+      UNION ALL SELECT country_code, observation_date, 'deaths', new_deaths FROM d)
+SELECT country_code, measure, count(*) AS correction_days, sum(abs(v)) AS corrected_total,
+       min(observation_date) AS first_date, max(observation_date) AS last_date
+FROM l WHERE v < 0 GROUP BY ALL
+"""
+
+DATE_GAP_REPORT_SQL = f"""
+WITH g AS (SELECT country_code, observation_date,
+             date_diff('day', lag(observation_date) OVER (PARTITION BY country_code ORDER BY observation_date),
+                       observation_date) - 1 AS gap
+           FROM ({RESOLVE_DUPLICATES_SQL}))
+SELECT country_code, min(observation_date) AS first_date, max(observation_date) AS last_date,
+  count(DISTINCT observation_date) AS days_present,
+  date_diff('day', min(observation_date), max(observation_date)) + 1 - count(DISTINCT observation_date) AS days_missing,
+  coalesce(max(gap), 0) AS longest_gap_days
+FROM g GROUP BY country_code
+"""
+
+_GDP_CELLS = " UNION ALL ".join(
+    f"SELECT country_code, country_name, indicator_code, indicator_name, source_file, {y[1:]} AS year, {y} AS text FROM newest"
+    for y in ind.YEAR_COLUMNS
+)
+
+SILVER_GDP_SQL = f"""
+WITH newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code
+                                 ORDER BY file_modified_at DESC, source_file DESC) AS rn
+    FROM gdp_wide_feed) WHERE rn = 1),
+cells AS ({_GDP_CELLS})
+SELECT * FROM (
+  SELECT upper(trim(country_code, ' ')) AS country_code, trim(country_name, ' ') AS country_name,
+    indicator_code, indicator_name, CAST(year AS INTEGER) AS year,
+    {sql_double("replace(text, ',', '')")} AS value,
+    starts_with(upper(trim(country_code, ' ')), 'ZZ_') AS is_aggregate, source_file
+  FROM cells) WHERE value IS NOT NULL
+"""
+
+GDP_GROWTH_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_GDP_SQL}) WHERE indicator_code = 'ECO.OUT.PCAP.KD' AND NOT is_aggregate),
+l AS (SELECT country_code, year, value,
+        lag(year) OVER (PARTITION BY country_code ORDER BY year) AS py,
+        lag(value) OVER (PARTITION BY country_code ORDER BY year) AS pv FROM s)
+SELECT country_code, year, (value / pv - 1) * 100 AS growth_pct FROM l WHERE py = year - 1 AND pv <> 0
+"""
+
+SILVER_HEALTH_SQL = f"""
+SELECT indicator_code, indicator AS indicator_name, value_type,
+  upper(trim(spatial_dim_value_code, ' ')) AS country_code, trim(location, ' ') AS country_name,
+  parent_location_code, {sql_int('period')} AS year,
+  CASE lower(is_latest_year) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_latest_year,
+  dim1_type, dim1, {sql_double('fact_value_numeric')} AS value, value AS display_value,
+  fact_comments AS comments, try_cast(date_modified AS TIMESTAMPTZ) AS date_modified, source_file
+FROM health_indicator_feed
+"""
+
+INDICATOR_UPSERT_SQL = f"""
+WITH s AS (SELECT *, {sql_int('period')} AS year_, {sql_double('fact_value_numeric')} AS value_,
+                  try_cast(date_modified AS TIMESTAMPTZ) AS modified_,
+                  CASE lower(is_latest_year) WHEN 'true' THEN true WHEN 'false' THEN false END AS latest_
+           FROM health_indicator_feed)
+SELECT indicator_code, country_code, year, dim1, value, date_modified, source_file, is_latest_year FROM (
+  SELECT indicator_code, upper(trim(spatial_dim_value_code, ' ')) AS country_code, year_ AS year, dim1,
+    value_ AS value, modified_ AS date_modified, source_file, latest_ AS is_latest_year,
+    row_number() OVER (PARTITION BY indicator_code, upper(trim(spatial_dim_value_code, ' ')), year_, dim1
+      ORDER BY modified_ DESC NULLS LAST, file_modified_at DESC, source_file DESC, value_ DESC NULLS LAST,
+               latest_ DESC NULLS LAST) AS rn
+  FROM s WHERE year_ IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_INDICATOR_VALUE_SQL = f"""
+SELECT indicator_code, country_code, dim1, max(year) AS year, arg_max(value, year) AS value
+FROM ({INDICATOR_UPSERT_SQL}) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+LATEST_FLAG_CHECK_SQL = f"""
+SELECT * FROM (
+  SELECT indicator_code, country_code, dim1, max(year) AS latest_year,
+    coalesce(list_sort(list_distinct(list(year) FILTER (WHERE is_latest_year))), []) AS flagged_years
+  FROM ({INDICATOR_UPSERT_SQL}) GROUP BY ALL)
+WHERE flagged_years IS DISTINCT FROM [latest_year]
+"""
+
+PER_MILLION_CONSISTENCY_CHECK_SQL = f"""
+SELECT country_code, count(*) AS rows_checked,
+  count(*) FILTER (WHERE
+    {" OR ".join(
+        f"(coalesce({n} IS NOT NULL AND NOT isnan({n}) AND {r} IS NOT NULL AND NOT isnan({r}) AND "
+        f"abs({n} * 1000000 / population - {r}) > 0.0005 + 1e-9 * abs({n} * 1000000 / population), false))"
+        for n, r in [("new_cases", "new_cases_per_million"), ("total_cases", "total_cases_per_million"),
+                     ("new_deaths", "new_deaths_per_million"), ("total_deaths", "total_deaths_per_million")]
+    )}) AS rows_mismatched
+FROM ({VALID_DAILY_SQL})
+WHERE population > 0
+GROUP BY country_code
+"""

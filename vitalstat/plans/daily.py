@@ -256,3 +256,20 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct country-day keys per file and overall."""
     return snap.approx_distinct_keys(valid_daily(spark, tables_dir))
+
+
+# Every column of the raw daily table, lineage included, for the profile.
+_PROFILE_COLUMNS = [*d.FEED_COLUMNS, *d.LINEAGE_COLUMNS]
+
+NULL_RATE_PROFILE_SQL = "WITH t AS (SELECT count(*) AS n, " + ", ".join(
+    f"count(*) - count({c}) AS {c}" for c in _PROFILE_COLUMNS
+) + " FROM daily_country_feed)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS null_count, n AS total_count, "
+    f"CASE WHEN n > 0 THEN round({c} / n, 4) END AS null_rate FROM t"
+    for c in _PROFILE_COLUMNS
+)
+
+ACCEPTABLE_COLUMNS_SQL = (
+    f"SELECT column_name FROM ({NULL_RATE_PROFILE_SQL}) "
+    "WHERE null_rate <= 0.4 AND NOT contains(column_name, '_rescued_data')"
+)
