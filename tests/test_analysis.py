@@ -229,3 +229,13 @@ def test_name_variants_and_crosswalk(spark, tables):
         else:
             assert code not in got
     assert analysis.code_crosswalk(spark, tables).filter("match_count = 1 AND daily_code IS NULL").count() == 0
+
+
+def test_income_groups(spark, tables, gold):
+    got = {r["income_group"]: r for r in analysis.income_group_outcomes(spark, tables).collect()}
+    usable = gold[gold.income_group.notna() & num(gold.deaths_per_million).notna()]
+    assert set(got) == set(usable.income_group)
+    for group, g in usable.groupby("income_group"):
+        r = got[group]
+        assert r["countries"] == len(g)
+        assert close(r["deaths_per_million_median"], float(np.median(g.deaths_per_million)))

@@ -157,6 +157,19 @@ def outcome_by_band(gold: DataFrame, bands: int = 4) -> DataFrame:
     )
 
 
+def income_group_outcomes(gold: DataFrame) -> DataFrame:
+    """Mortality and output per person by income group: countries with an
+    outcome, and the mean and exact median of deaths per million. The groups
+    are few and each holds one row per country."""
+    usable = gold.filter(F.col("income_group").isNotNull() & is_number("deaths_per_million"))
+    return usable.groupBy("income_group").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.avg("deaths_per_million").alias("deaths_per_million_mean"),
+        F.percentile("deaths_per_million", 0.5).alias("deaths_per_million_median"),
+        F.avg(F.when(is_number("gdp_per_capita"), F.col("gdp_per_capita"))).alias("gdp_per_capita_mean"),
+    )
+
+
 def _pearson(x: str, y: str) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y)))
 

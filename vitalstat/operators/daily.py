@@ -159,18 +159,20 @@ ROW_RULES = [
 ]
 
 
+# Cleaned column holding the parsed value of each typed raw field.
+PARSED_NAME = {"date": "observation_date", "population": "population", **{m: m for m in MEASURE_COLUMNS}}
+
+
 def row_rule_checks(type_mismatch: Column) -> dict[str, Column]:
     """Each row rule as a non-null boolean over cleaned rows with lineage.
 
     ``type_mismatch`` is passed in because it needs the raw text; comparisons
     with null never fail a range rule.
     """
-    # One array test rather than a chain of 19 ORs keeps the expression tree
-    # small for the optimizer.
-    measures_bad = F.coalesce(
-        F.exists(F.array(*[F.col(m) for m in MEASURE_COLUMNS]), lambda x: F.isnan(x) | (F.abs(x) == float("inf"))),
-        F.lit(False),
-    )
+    measures_bad = F.lit(False)
+    for m in MEASURE_COLUMNS:
+        c = F.col(m)
+        measures_bad = measures_bad | F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False))
     totals_negative = F.coalesce(F.col("total_cases") < 0, F.lit(False)) | F.coalesce(
         F.col("total_deaths") < 0, F.lit(False)
     )
@@ -189,15 +191,22 @@ def row_rule_checks(type_mismatch: Column) -> dict[str, Column]:
 
 def clean_with_rule_checks(feed: DataFrame) -> DataFrame:
     """Cleaned rows with lineage plus one boolean column per row rule
-    (``rule_<name>``), computed in the same projection."""
-    mismatch = F.exists(F.array(*rescued_flags()), lambda x: x)
+    (``rule_<name>``).
+
+    The first projection parses each field once and keeps the raw text of the
+    typed fields; the rules then read those columns. The optimizer keeps the
+    two projections apart because merging them would parse values twice.
+    """
     staged = feed.select(
         *silver_projection(),
         raw("source_file").alias("source_file"),
         raw("file_modified_at").alias("file_modified_at"),
-        mismatch.alias("_type_mismatch"),
+        *[raw(n).alias(f"__raw_{n}") for n in TYPED_FEED_COLUMNS],
     )
-    checks = row_rule_checks(F.col("_type_mismatch"))
+    mismatch = F.lit(False)
+    for n in TYPED_FEED_COLUMNS:
+        mismatch = mismatch | (F.col(f"__raw_{n}").isNotNull() & F.col(PARSED_NAME[n]).isNull())
+    checks = row_rule_checks(mismatch)
     return staged.select(
         *SILVER_COLUMNS, *LINEAGE_COLUMNS,
         *[checks[r].alias(f"rule_{r}") for r in ROW_RULES],

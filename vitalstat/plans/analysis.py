@@ -216,6 +216,11 @@ def outcome_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.outcome_by_band(_gold(spark, tables_dir))
 
 
+def income_group_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mortality and output per person by income group."""
+    return an.income_group_outcomes(_gold(spark, tables_dir))
+
+
 def correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of mortality with each economy and capacity indicator."""
     return an.correlations(_gold(spark, tables_dir))

@@ -23,8 +23,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stored table ``name`` under ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The stored table ``name`` under ``tables_dir``.
+
+    Parquet splits no finer than a row group, so a small table can arrive in
+    fewer scan tasks than the cluster has cores, leaving the per-row parsing
+    that follows on a few of them. Such a table is spread round-robin over
+    the default parallelism; a large table, with at least that many splits,
+    is read as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
