@@ -81,3 +81,8 @@ def preview(df: DataFrame, n: int = 50) -> DataFrame:
 def record_count(df: DataFrame) -> DataFrame:
     """The table's row count as one row."""
     return df.agg(F.count(F.lit(1)).alias("record_count"))
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """Null count of every column as one wide row, named after the columns."""
+    return df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])

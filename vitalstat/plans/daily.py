@@ -273,3 +273,42 @@ ACCEPTABLE_COLUMNS_SQL = (
     f"SELECT column_name FROM ({NULL_RATE_PROFILE_SQL}) "
     "WHERE null_rate <= 0.4 AND NOT contains(column_name, '_rescued_data')"
 )
+
+
+def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw daily table, repeats included."""
+    return prof.record_count(daily_feed(spark, tables_dir))
+
+
+RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM daily_country_feed"
+
+
+def project_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw daily column, unchanged."""
+    return daily_feed(spark, tables_dir).select("*")
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count of every raw daily column, as one wide row."""
+    return prof.null_counts(daily_feed(spark, tables_dir))
+
+
+NULL_COUNTS_SQL = "SELECT " + ", ".join(f"count(*) - count({c}) AS {c}" for c in _PROFILE_COLUMNS) + " FROM daily_country_feed"
+
+
+def negative_correction_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw new case and death counts with their correction flags."""
+    feed = daily_feed(spark, tables_dir)
+    silver = d.silver_projection()
+    return feed.select(
+        d.raw("code").alias("code"), d.raw("date").alias("date"),
+        d.raw("new_cases").alias("new_cases"), d.raw("new_deaths").alias("new_deaths"),
+        *silver[-2:],
+    )
+
+
+NEGATIVE_CORRECTION_FLAGS_SQL = (
+    f"SELECT code, date, new_cases, new_deaths, "
+    f"coalesce({sql_double('new_cases')} < 0, false) AS has_negative_case_correction, "
+    f"coalesce({sql_double('new_deaths')} < 0, false) AS has_negative_death_correction FROM daily_country_feed"
+)
