@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vitalstat.functions.parse import (
     is_below_zero,
@@ -218,12 +219,26 @@ def failure_reasons() -> Column:
     return F.array_compact(F.array(*[F.when(F.col(f"rule_{r}"), F.lit(r)) for r in ROW_RULES]))
 
 
+def select_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, as ``columns``.
+
+    The rows are emitted by a generator (``inline`` of a zero- or
+    one-element array) rather than a filter: the optimizer pushes a filter
+    below the projections that compute its inputs, which would parse every
+    value twice when the condition depends on parsed columns.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType
+    kept = F.when(condition, F.array(row)).otherwise(F.array().cast(ArrayType(row_type)))
+    return df.select(F.inline(kept))
+
+
 def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split cleaned rows into (accepted, quarantined). Quarantined rows keep
     the 26 cleaned columns, ``source_file`` and ``reasons``; together the two
     hold every input row exactly once."""
     checked = clean_with_rule_checks(feed).withColumn("reasons", failure_reasons())
     failed = F.size("reasons") > 0
-    accepted = checked.filter(~failed).select(*SILVER_COLUMNS, "source_file")
-    quarantined = checked.filter(failed).select(*SILVER_COLUMNS, "source_file", "reasons")
+    accepted = select_where(checked, ~failed, [*SILVER_COLUMNS, "source_file"])
+    quarantined = select_where(checked, failed, [*SILVER_COLUMNS, "source_file", "reasons"])
     return accepted, quarantined
