@@ -14,4 +14,12 @@ Subpackages:
 * ``streaming`` - incremental ingestion and stateful stream jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with their code, so workers need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
