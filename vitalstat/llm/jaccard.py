@@ -34,6 +34,7 @@ from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
 SCAN_SETS = 4096
 SIZE_CLASS = 1.3
+SENT_TOGETHER = 250_000
 LINK, CANDIDATE, FOLLOWS = 0, 2, 1
 
 
@@ -130,27 +131,35 @@ def meetings(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """(a, b, candidate): stars of sets that link, or that may link, by their ids."""
     buckets, first_large = bucket_count(docs), boundary(percent)
 
+    def combined(keys: np.ndarray, sets: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
+        """Packed postings; sets that met already send one link instead of all of theirs."""
+        a, b, kind, rest = stars(keys, sets, kinds)
+        links = np.unique(np.rec.fromarrays([a, b, kind]))
+        own_key = mix(links.f0.view(np.uint64) ^ mix(links.f1.view(np.uint64))) + links.f2
+        keys = np.concatenate([keys[rest], own_key, own_key])
+        sets = np.concatenate([sets[rest], links.f0, links.f1])
+        kinds = np.concatenate([kinds[rest], links.f2, links.f2]).astype(np.uint8)
+        return pack((mix(keys) % np.uint64(buckets)).astype(np.int32), {"key": keys, "set": sets, "kind": kinds})
+
+    def postings(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        seen = set()
+        for members in shingle_sets(texts, words):
+            if len(members) and (own := set_id(members)) not in seen:
+                seen.add(own)
+                for keys, kind in signatures(members, percent, first_large):
+                    yield keys, np.full(len(keys), own), np.full(len(keys), kind, np.uint8)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sets, kinds, seen = [], [], [], set()
-            for members in shingle_sets(batch.column(0), words):
-                if len(members) and (own := set_id(members)) not in seen:
-                    seen.add(own)
-                    for values, kind in signatures(members, percent, first_large):
-                        keys.append(values)
-                        sets.append(np.full(len(values), own))
-                        kinds.append(np.full(len(values), kind, np.uint8))
-            if not keys:
-                continue
-            keys, sets, kinds = np.concatenate(keys), np.concatenate(sets), np.concatenate(kinds)
-            # Sets that met here already send one link instead of all their postings.
-            a, b, kind, rest = stars(keys, sets, kinds)
-            links = np.unique(np.rec.fromarrays([a, b, kind]))
-            own_key = mix(links.f0.view(np.uint64) ^ mix(links.f1.view(np.uint64))) + links.f2
-            keys = np.concatenate([keys[rest], own_key, own_key])
-            sets = np.concatenate([sets[rest], links.f0, links.f1])
-            kinds = np.concatenate([kinds[rest], links.f2, links.f2]).astype(np.uint8)
-            yield pack((mix(keys) % np.uint64(buckets)).astype(np.int32), {"key": keys, "set": sets, "kind": kinds})
+            waiting, size = [], 0
+            for posting in postings(batch.column(0)):
+                waiting.append(posting)
+                size += len(posting[0])
+                if size >= SENT_TOGETHER:
+                    yield combined(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+            if waiting:
+                yield combined(*map(np.concatenate, zip(*waiting)))
 
     def receive(table: pa.Table) -> pa.Table:
         a, b, kind, _ = stars(unpack(table, "key", np.uint64), unpack(table, "set", np.int64), unpack(table, "kind", np.uint8))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,9 +79,9 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     offsets = np.searchsorted(starts, bounds)
     if not len(starts):
         return np.zeros(0, np.uint64), offsets
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) \
-        if starts[0] == 0 else np.arange(len(data)) - np.concatenate(
-            [np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(np.append(starts, len(data))))])
+    data, inside = data[starts[0]:], inside[starts[0]:]
+    starts = starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     terms = _BYTE_VALUES[data] * powers(_WORD_BASE, int(place.max()) + 1)[place]
     terms[~inside] = 0
     return mix(np.add.reduceat(terms, starts)), offsets
