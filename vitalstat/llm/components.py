@@ -47,3 +47,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(_star(_star(links, large=True), large=False))
     roots = links.select(F.col("neighbour").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select("node", F.col("neighbour").alias("component")).unionByName(roots)
+
+
+def cluster_units(clusters: DataFrame, pools: int, block_rows: int) -> DataFrame:
+    """(node, component, block, other, unit): which nodes to compare in one task.
+
+    Clusters of at most ``block_rows`` nodes share ``pools`` units. A larger one is cut
+    into blocks, and every two of its blocks, and each block with itself, meet in a
+    unit of their own: ``block`` is the node's block and ``other`` the one it meets.
+    """
+    sizes = clusters.groupBy(F.col("component").alias("cluster_")).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks_"))
+    pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
+    return (
+        clusters.join(sizes, F.col("component") == F.col("cluster_"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks_")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_") - 1)))
+        .withColumn("unit", F.when(F.col("blocks_") == 1, F.pmod(F.xxhash64("component"), F.lit(pools)))
+                    .otherwise(F.shiftright(pair, 1) + pools))
+        .select("node", "component", "block", "other", "unit")
+    )

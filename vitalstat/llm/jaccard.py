@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vitalstat.llm.columns import row_key, unused_name
-from vitalstat.llm.components import connected_components
+from vitalstat.llm.components import cluster_units, connected_components
 from vitalstat.llm.packed import bucket_count, exchange, pack, unpack
 from vitalstat.llm.storage import stored
 from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
@@ -204,16 +204,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: i
     """
     met = stored(meetings(docs, text, words, percent))
     clusters = connected_components(met.where("candidate").select("a", "b"))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / SCAN_SETS).cast("int").alias("blocks"))
-    wanted = (clusters.join(sizes, "component")
-              .join(sets.groupBy("set").agg(F.min(key).alias("wanted_key")), F.col("node") == F.col("set"))
-              .select("wanted_key", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
-    pools = bucket_count(docs)
-    # A cluster of one block shares a pool; every two blocks of a larger one meet in a unit of their own.
-    other = F.expr("explode(sequence(0, blocks - 1))")
-    units = wanted.withColumn("other", other).withColumn("unit", F.when(
-        F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(pools))
-    ).otherwise(F.shiftright(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")), 1) + pools))
+    units = cluster_units(clusters, bucket_count(docs), SCAN_SETS).join(
+        sets.groupBy("set").agg(F.min(key).alias("wanted_key")), F.col("node") == F.col("set"))
     texts = docs.select(F.col(key), F.col(f"`{text}`").alias("text")).join(units.hint("shuffle_hash"), F.col(key) == F.col("wanted_key"))
 
     def scan(table: pa.Table) -> pa.Table:

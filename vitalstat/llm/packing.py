@@ -15,6 +15,7 @@ placing the pieces are Spark jobs over all of them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -31,7 +32,8 @@ from vitalstat.llm.storage import stored
 CAPACITY = 4096
 DOCUMENT_END = 1
 ROWS_PER_PART = 5_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 
 PIECE = StructType([StructField("piece", IntegerType()), StructField("start", LongType()),
                     StructField("length", LongType()), StructField("ids_crc32", LongType())])
@@ -42,20 +44,43 @@ class WordIds(dict):
     """Token ids of words between ASCII white space, as little-endian 32-bit numbers.
 
     The tokenizer drops white space and never joins what it separates, so a text's
-    ids are those of its words; frequent words are encoded once.
+    ids are those of its words. Frequent words are encoded once, and new plain words
+    many at a time: their ids are told apart by the tokens that end a word.
     """
 
+    PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
+
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
         ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the plain ones among ``words`` that are new."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        new, texts, ends = [], [], []
+        for word in words - self.keys():
+            if plain := self.PLAIN.fullmatch(text := word.decode()):
+                new.append(word)
+                texts.append(text)
+                ends.append(2 if plain[1] else 1)
+        for first in range(0, len(new), 1000):
+            part = slice(first, first + 1000)
+            [encoded] = self.tokenizer.encode_batch_fast([" ".join(texts[part])], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            last = np.flatnonzero(self.ends_word[ids])[np.cumsum(ends[part]) - 1]
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(new[part], (4 * last + 4).tolist()):
+                self[word] = data[begin:end]
+                begin = end
+
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """``docs`` without its text, one row per piece: piece, start, length, ids_crc32.
@@ -73,12 +98,14 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ca
             tokenizers["ids"] = WordIds(Tokenizer.from_str(definition))
         ids_of = tokenizers["ids"]
         counts, rows = [0], []
-        for one in texts:
-            ids = b"".join([ids_of[w] for w in (one.as_py() or "").encode().split()]) + end
-            cuts = range(0, len(ids), 4 * capacity)
-            rows += [(k, at // 4, min(len(ids) - at, 4 * capacity) // 4, zlib.crc32(ids[at:at + 4 * capacity]))
-                     for k, at in enumerate(cuts)]
-            counts.append(len(rows))
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
+            ids_of.learn(set().union(*words))
+            for own in words:
+                ids = b"".join([ids_of[w] for w in own]) + end
+                rows += [(k, at // 4, min(len(ids) - at, 4 * capacity) // 4, zlib.crc32(ids[at:at + 4 * capacity]))
+                         for k, at in enumerate(range(0, len(ids), 4 * capacity))]
+                counts.append(len(rows))
         values = [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(values, PIECE.names))
 
