@@ -117,4 +117,4 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document; its source is its host."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return judge(stored(measure(docs.select("doc_id", "source", "text")))).drop("source")
+    return judge(stored(measure(docs.select("doc_id", "source", "text")).drop("text"))).drop("source")
