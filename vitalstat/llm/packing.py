@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from vitalstat.llm.ranking import running_total
 from vitalstat.llm.storage import stored
@@ -48,11 +48,16 @@ class WordIds(dict):
     many at a time: their ids are told apart by the tokens that end a word.
     """
 
-    PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
+    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        # Lower-case letters between spaces need no normalizer and no pattern to be split.
+        self.for_letters = Tokenizer.from_str(tokenizer.to_str())
+        self.for_letters.normalizer = normalizers.Sequence([])
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -62,24 +67,24 @@ class WordIds(dict):
         return ids
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the plain ones among ``words`` that are new."""
+        """Encode the plain ones among ``words`` that are new: letters, and perhaps a
+        full stop or comma, which is a token of its own."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new, texts, ends = [], [], []
-        for word in words - self.keys():
-            if plain := self.PLAIN.fullmatch(text := word.decode()):
-                new.append(word)
-                texts.append(text)
-                ends.append(2 if plain[1] else 1)
-        for first in range(0, len(new), 1000):
-            part = slice(first, first + 1000)
-            [encoded] = self.tokenizer.encode_batch_fast([" ".join(texts[part])], add_special_tokens=False)
+        new = [(word, plain[1].lower(), plain[2].encode()) for word in words - self.keys()
+               if (plain := self.PLAIN.fullmatch(word.decode()))]
+        letters = list({text for _, text, _ in new})
+        known: dict[str, bytes] = {}
+        for first in range(0, len(letters), 1000):
+            part = letters[first:first + 1000]
+            [encoded] = self.for_letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4")
-            last = np.flatnonzero(self.ends_word[ids])[np.cumsum(ends[part]) - 1]
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(new[part], (4 * last + 4).tolist()):
-                self[word] = data[begin:end]
-                begin = end
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        marks = {mark: self[mark] if mark else b"" for mark in (b"", b".", b",")}
+        for word, text, mark in new:
+            self[word] = known[text] + marks[mark]
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
