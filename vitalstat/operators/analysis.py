@@ -205,7 +205,8 @@ def correlations(gold: DataFrame) -> DataFrame:
     ).select(
         "variable",
         F.when(
-            F.col("__n3") >= 3,
+            # A correlation of 1 up to rounding leaves nothing to explain.
+            (F.col("__n3") >= 3) & (1 - F.col("rxz") ** 2 > 1e-9) & (1 - F.col("ryz") ** 2 > 1e-9),
             F.try_divide(
                 F.col("rxy") - F.col("rxz") * F.col("ryz"),
                 F.sqrt((1 - F.col("rxz") ** 2) * (1 - F.col("ryz") ** 2)),

@@ -52,11 +52,12 @@ def _distance_to_own(centres: list[tuple[int, list[float]]], features: list[str]
     return d
 
 
-def kmeans_clusters(points: DataFrame, features: list[str], k: int = 4, seed: int = 7, max_passes: int = 50) -> DataFrame:
+def kmeans_clusters(points: DataFrame, features: list[str], k: int = 4, seed: int = 7, max_passes: int = 1000) -> DataFrame:
     """Cluster ids 0..k-1 per row by k-means on ``features``.
 
     After Spark ML's fit, Lloyd passes run until no row changes cluster; an
-    emptied cluster is re-seeded with the row farthest from its own mean.
+    emptied cluster is re-seeded with the row farthest from its own mean. Rows
+    that still move after ``max_passes`` raise an error.
     """
     assembled = VectorAssembler(inputCols=features, outputCol="__v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="__v", predictionCol="cluster", maxIter=100, tol=1e-12).fit(assembled)
@@ -75,8 +76,8 @@ def kmeans_clusters(points: DataFrame, features: list[str], k: int = 4, seed: in
         moved = assigned.filter(nearest_centre(centres, features) != F.col("cluster")).count()
         assigned = points.withColumn("cluster", nearest_centre(centres, features))
         if moved == 0 and not missing:
-            break
-    return assigned
+            return assigned
+    raise RuntimeError(f"clusters are not stable after {max_passes} passes")
 
 
 def country_clusters(gold: DataFrame, k: int = 4) -> DataFrame:

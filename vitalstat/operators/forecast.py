@@ -94,7 +94,8 @@ def case_forecast(daily: DataFrame, horizon: int = 14, min_days: int = 56) -> Da
         values = pdf["new_cases_smoothed"].to_numpy(dtype=float)
         days = np.array([d.toordinal() for d in pdf["observation_date"]])
         last: dt.date = pdf["observation_date"].iloc[-1]
-        predicted = forecast_series(values, days, horizon)
+        finite = np.isfinite(values)
+        predicted = forecast_series(values[finite], days[finite], horizon) if finite.any() else np.zeros(horizon)
         return pd.DataFrame(
             {
                 "country_code": pdf["country_code"].iloc[0],

@@ -22,27 +22,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The stored table ``name`` under ``tables_dir``.
-
-    Parquet splits no finer than a row group, so a small table can arrive in
-    fewer scan tasks than the cluster has cores. With ``spread``, such a
-    table is spread round-robin over the default parallelism, so that heavy
-    per-row work after the scan uses every core; a table with at least that
-    many splits is read as it is.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table ``name`` under ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw daily feed; every value is parsed after the scan, so the scan
-    is spread over all cores when it has fewer splits."""
-    return read_table(spark, tables_dir, DAILY_FEED, spread=True)
+    """The raw daily feed, every value as text."""
+    return read_table(spark, tables_dir, DAILY_FEED)
 
 
 def gdp_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
