@@ -45,10 +45,13 @@ def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of sources takes them, in whole copies."""
+    """Documents as often as the weighted mix of sources takes them, in whole copies.
+
+    A text without words is never taken.
+    """
     keyed = docs.select(*COLUMNS, row_key(*COLUMNS).alias("row_key"))
     taken = mixing.mix_sources(keyed, keep=("row_key",)).groupBy(F.col("row_key").alias("taken_key")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")).where("copies > 0")
     return keyed.join(taken, F.col("row_key") == F.col("taken_key")).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
