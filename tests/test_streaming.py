@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+import io
 import os
 import time
 import uuid
+import zipfile
 
 import pytest
 
 from vitalstat.operators.daily import FEED_COLUMNS
+from vitalstat.plans.refresh import land_and_refresh
 from vitalstat.streaming import ingest
 from vitalstat.streaming.lakehouse import Lakehouse, attach
 
@@ -114,11 +118,58 @@ def test_wide_feed_with_lines_above_header(spark, lake, scratch_dir):
     assert table.columns == ["Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2020"]
     assert sorted(tuple(r) for r in table.collect()) == [
         ("Aland", "ALA", "Output", "ECO.X", "1,234.5", None), ("Bland", "BLA", "Output", "ECO.X", "..", "7")]
-    reordered = lines[:4] + ['"Country Code","Country Name","Indicator Name","Indicator Code","2019","2020",'] + lines[5:6]
-    write(folder, "g2.csv", reordered, newline="\r\n", bom=True)
+    write(folder, "g2.csv", lines[:5] + ['"Cland","","","","5","",', '"Dland","DLA","","","","",'], newline="\r\n", bom=True)
+    ingest.refresh(spark, lake, {ingest.GDP_RAW: folder})
+    assert lake.read(spark, "bronze", "gdp_raw").count() == 4    # empty identifiers and values are kept
+
+
+@pytest.mark.parametrize("header, line", [
+    ('"Country Code","Country Name","2019","2020",', '"BLA","Bland","1","2",'),
+    ('"Country Name","Country Code","2019","2020","2021",', '"Bland","BLA","1","2","3",'),
+    ('"Country Name","Country Code","2019",', '"Bland","BLA","1",'),
+    ('"Country Name","Country Code","2019","Year 2020",', '"Bland","BLA","1","2",'),
+], ids=["reordered", "added", "removed", "renamed"])
+def test_changed_header_below_other_lines_is_refused(spark, lake, scratch_dir, header, line):
+    folder = f"{scratch_dir}/gdp"
+    above = ['"Data Source","Invented",', "", '"Last Updated Date","2024-06-30",', ""]   # made up for the test
+    write(folder, "g1.csv", [*above, '"Country Name","Country Code","2019","2020",', '"Aland","ALA","1","2",'], newline="\r\n", bom=True)
+    ingest.refresh(spark, lake, {ingest.GDP_RAW: folder})
+    write(folder, "g2.csv", [*above, header, line], newline="\r\n", bom=True)
     with pytest.raises(ingest.HeaderMismatchError):
         ingest.refresh(spark, lake, {ingest.GDP_RAW: folder})
-    assert lake.read(spark, "bronze", "gdp_raw").count() == 2
+    assert [r["Country Code"] for r in lake.read(spark, "bronze", "gdp_raw").collect()] == ["ALA"]
+
+
+def test_scheduled_job_takes_in_each_content_once(spark, lake, scratch_dir):
+    # Made-up landed files: snapshots, economy archives and a health file.
+    def archive(*values):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as file:
+            file.writestr("API_data.csv", "\r\n".join(['"Data Source","Invented",', "", "", "", '"Country Name","Country Code","2019",',
+                                                       *(f'"Aland","ALA","{v}",' for v in values)]))
+        return data.getvalue()
+
+    def daily(*dates):
+        return "\n".join([HEADER, *(daily_line("ABC", d) for d in dates)]).encode()
+
+    def run(*landed):
+        rows = [(path, datetime.datetime(2024, 1, day), len(content), content) for path, day, content in landed]
+        files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+        return {(r.layer, r.table_name): r.row_count for r in land_and_refresh(spark, lake, files, f"{scratch_dir}/landing").collect()}
+
+    beds = ("/landing/health/drop1/hospital_beds.csv", 1, b"IndicatorCode,Period\nB,2019\n")
+    first = [("/landing/daily/inbox/a.csv", 2, daily("2021-01-01")), ("/landing/gdp/inbox/a.zip", 2, archive(1)), beds]
+    tables = ("bronze", "daily_raw"), ("silver", "daily"), ("bronze", "gdp_raw"), ("bronze", "hospital_beds_raw")
+    assert run(*first) == dict(zip(tables, (1, 1, 1, 1)))
+    newer = [("/landing/daily/inbox/a.csv", 3, daily("2021-01-01", "2021-01-02")), ("/landing/gdp/inbox/a.zip", 3, archive(2, 3)),
+             ("/landing/health/drop2/hospital_beds.csv", 3, b"IndicatorCode,Period\nB,2020\n"), beds]
+    assert run(*newer) == dict(zip(tables, (3, 3, 3, 2)))
+    stored = set(os.listdir(f"{scratch_dir}/landing/contents/daily"))
+    late = ("/landing/daily/inbox/late.csv", 1, daily("2020-12-31"))
+    copy = ("/landing/daily/inbox/copy.csv", 4, daily("2021-01-01"))
+    for _ in range(2):
+        assert run(*newer, late, copy) == dict(zip(tables, (4, 4, 3, 2)))
+    assert stored < set(os.listdir(f"{scratch_dir}/landing/contents/daily"))
 
 
 def test_raw_header_names_with_spaces(spark, lake, scratch_dir):

@@ -34,21 +34,21 @@ class CsvFeed:
     ``columns`` fixes the header; when None the header is read from the
     earliest landed file (or from the existing table, whose schema is fixed
     at its first refresh). ``lines_above_header`` lines precede the header;
-    such files are read without Spark's header handling, and a row counts as
-    data only when its first ``required_leading`` fields are all present
-    (identifier columns; the lines above the header lack them).
+    such files are read without Spark's header handling, and a line that is
+    shorter than the header and fills at most its first ``fields_above_header``
+    fields counts as one of those above it.
     """
 
     table: str
     columns: tuple[str, ...] | None = None
     lines_above_header: int = 0
     trailing_delimiter: bool = False
-    required_leading: int = 0
+    fields_above_header: int = 0
 
 
 DAILY_RAW = CsvFeed("daily_raw", tuple(FEED_COLUMNS))
 GDP_RAW = CsvFeed(
-    "gdp_raw", None, lines_above_header=4, trailing_delimiter=True, required_leading=4,
+    "gdp_raw", None, lines_above_header=4, trailing_delimiter=True, fields_above_header=2,
 )
 HEALTH_CENTERS_RAW = CsvFeed("health_centers_density_raw")
 HOSPITAL_BEDS_RAW = CsvFeed("hospital_beds_raw")
@@ -99,17 +99,21 @@ def feed_columns(spark: SparkSession, lake: Lakehouse, feed: CsvFeed, source_dir
 LINEAGE_FIELDS = ("source_file_name", "ingested_at")
 
 
-def _header_guard(names: list[str]) -> tuple[Column, Column]:
-    """(is the header line, raises on a header with the same names in another
-    order) for files read without Spark's header handling."""
-    fields = [raw(n) for n in names]
-    is_header = F.lit(True)
-    for n in names:
-        is_header = is_header & F.coalesce(raw(n) == F.lit(n), F.lit(False))
-    same_names = F.array_sort(F.array(*fields)) == F.array_sort(F.array(*[F.lit(n) for n in names]))
+OTHER_WIDTH = "__other_width"
+
+
+def _header_guard(names: list[str], trailing: list[str]) -> tuple[Column, Column]:
+    """(is the header line, raises on another header) for files read without
+    Spark's header handling. A line with two or more column names among its fields
+    is a header; it must have all names in order and no further field."""
+    fields = F.array(*[raw(n) for n in [*names, *trailing]])
+    expected = F.array(*[F.lit(n) for n in names], *[F.lit(None).cast("string") for _ in trailing])
+    is_header = fields.eqNullSafe(expected) & raw(OTHER_WIDTH).isNull()
+    looks_like_one = F.size(F.array_intersect(F.array_compact(fields), F.array(*[F.lit(n) for n in names]))) >= min(2, len(names))
     guard = F.when(
-        F.coalesce(same_names, F.lit(False)) & ~is_header,
-        F.raise_error(F.lit(f"{HEADER_MISMATCH}: a file's header lists the columns in another order")),
+        looks_like_one & ~is_header,
+        F.raise_error(F.concat(F.lit(f"{HEADER_MISMATCH}: a file's header differs from the table's columns, reading file "),
+                               F.col("_metadata.file_path"))),
     )
     return is_header, guard
 
@@ -127,8 +131,10 @@ def bronze_stream(
     root, with a leading ``/``) and ``file_modified_at`` instead.
     """
     fields = [StructField(n, StringType()) for n in names]
-    if feed.trailing_delimiter:
-        fields.append(StructField("__trailing", StringType()))
+    trailing = ["__trailing"] if feed.trailing_delimiter else []
+    fields += [StructField(n, StringType()) for n in trailing]
+    if feed.lines_above_header:
+        fields.append(StructField(OTHER_WIDTH, StringType()))
     reader = (
         spark.readStream.schema(StructType(fields))
         .option("multiLine", True)
@@ -141,12 +147,10 @@ def bronze_stream(
     if feed.lines_above_header == 0:
         rows = reader.option("header", True).option("enforceSchema", False).csv(source_dir)
     else:
-        rows = reader.option("header", False).csv(source_dir)
-        is_header, guard = _header_guard(names)
-        present = F.lit(True)
-        for n in names[: feed.required_leading]:
-            present = present & raw(n).isNotNull()
-        rows = rows.filter(guard.isNull() & ~is_header & present)
+        rows = reader.option("header", False).option("columnNameOfCorruptRecord", OTHER_WIDTH).csv(source_dir)
+        is_header, guard = _header_guard(names, trailing)
+        later = F.coalesce(*[raw(n) for n in names[feed.fields_above_header:]])
+        rows = rows.filter(guard.isNull() & ~is_header & (raw(OTHER_WIDTH).isNull() | later.isNotNull()))
     out = [raw(n).alias(n) for n in names]
     if lineage:
         out += [
