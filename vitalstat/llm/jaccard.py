@@ -7,9 +7,8 @@ are similar enough. The join is size-aware:
   when they share a subset of ``needed(a, b)`` of them, so equal subsets are
   links and nothing has to be verified.
 * **Large sets** scan inverted lists. Sets that can link agree in at least one
-  of ``differences + 1`` slices of the shingle space, which puts them in one
-  cluster; within a cluster, the lists of a set's shingles are scanned and
-  count its overlap with every other set.
+  slice of the shingle space, which puts them in one cluster; within a cluster, the
+  lists of a set's shingles are scanned and count its overlap with every other set.
 
 The boundary is the size from which a set's subsets outnumber the lists it
 would scan. Equal texts are one set throughout, and every step passes on stars
@@ -18,6 +17,7 @@ instead of pairs, so large groups of copies stay linear outside a cluster's scan
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +34,10 @@ from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
 SCAN_SETS = 4096
 SIZE_CLASS = 1.3
+MOST_MEMBERS = 1 << 31
+MOST_IN_SLICE = 12
+MORE_KEYS = 1.5
+MISSED = 1e-8
 SENT_TOGETHER = 250_000
 LINK, CANDIDATE, FOLLOWS = 0, 2, 1
 
@@ -79,15 +83,35 @@ def set_id(members: np.ndarray) -> int:
     return int(mix(mix(members + np.uint64(1)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def size_class(size: int, first: int) -> tuple[int, int]:
-    """Number and largest size of the class of sizes that ``size`` falls in."""
-    number, top = 0, int(first * SIZE_CLASS)
-    while size > top:
-        number, top = number + 1, int((top + 1) * SIZE_CLASS)
-    return number, top
+def slicing(largest: int, percent: int) -> tuple[int, int]:
+    """Into how many slices to cut sets of up to ``largest`` members, and how often anew.
 
-
-def signatures(members: np.ndarray, percent: int, first_large: int) -> Iterator[tuple[np.ndarray, int]]:
+    Sets that link always agree in one of ``differences + 1`` slices, but slices of so few
+    members also agree by chance, such as in texts that only quote the same passage. So
+    these are the fewest slices that leave linked sets without a common one with a chance
+    below ``MISSED``, for at most ``MORE_KEYS`` times as many keys.
+    """
+    differences = 2 * largest * (100 - percent) // (100 + percent)
+    # A slice that is empty in both sets says nothing; small sets are sliced repeatedly for that.
+    sure = differences + 1, 3 if largest < 64 else 2 if largest < 256 else 1
+    for slices in range(max(2, largest // MOST_IN_SLICE), differences + 1):
+        common = (1 - 1 / slices) ** differences * (1 - math.exp(-largest / SIZE_CLASS * percent / 100 / slices))
+        turns = math.ceil(math.log(MISSED) / (slices * math.log1p(-common)))
+        if slices * turns <= MORE_KEYS * sure[0] * sure[1]:
+            return slices, turns
+    return sure
+
+
+def size_classes(percent: int, first_large: int) -> list[tuple[int, int, int]]:
+    """(largest size, slices, turns) of each class of sizes, from ``first_large`` on."""
+    classes, top = [], int(first_large * SIZE_CLASS)
+    while not classes or classes[-1][0] < MOST_MEMBERS:
+        classes.append((top, *slicing(top, percent)))
+        top = int((top + 1) * SIZE_CLASS)
+    return classes
+
+
+def signatures(members: np.ndarray, percent: int, first_large: int, classes: list[tuple[int, int, int]]) -> Iterator[tuple[np.ndarray, int]]:
     """Keys under which a set meets every set it can link with, and what a meeting says."""
     size = len(members)
     values = mix(members + np.uint64(1))
@@ -99,21 +123,21 @@ def signatures(members: np.ndarray, percent: int, first_large: int) -> Iterator[
                 subsets = total - values if needed(size, other, percent) < size else np.array([total])
                 yield mix(subsets) ^ mix(np.array([pair])), LINK | (FOLLOWS if size > other else 0)
     largest = 100 * size // percent
-    top = 0
-    while top < largest:
-        number, top = size_class(max(size, top + 1, first_large), first_large)
-        if largest < first_large:
-            return
-        slices = 2 * top * (100 - percent) // (100 + percent) + 1
-        # A slice that is empty in both sets says nothing; small sets are sliced repeatedly for that.
-        for turn in range(3 if top < 64 else 2 if top < 256 else 1):
+    if largest < first_large:
+        return
+    for number, (top, slices, turns) in enumerate(classes):
+        if top < size:
+            continue
+        for turn in range(turns):
             spread = mix(members ^ np.uint64(0x5851_F42D_4C95_7F2D * (turn + 1) & (1 << 64) - 1))
             part = (spread >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
             order = np.argsort(part, kind="stable")
             part = part[order]
             heads = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            place = part[heads] | np.uint64(number << 40 | turn << 56)
+            place = part[heads] | np.uint64(number << 40 | turn << 48)
             yield mix(np.add.reduceat(values[order], heads)) ^ mix(place + np.uint64(1 << 60)), CANDIDATE
+        if top >= largest:
+            return
 
 
 def stars(keys: np.ndarray, sets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -130,6 +154,7 @@ def stars(keys: np.ndarray, sets: np.ndarray, kinds: np.ndarray) -> tuple[np.nda
 def meetings(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """(a, b, candidate): stars of sets that link, or that may link, by their ids."""
     buckets, first_large = bucket_count(docs), boundary(percent)
+    classes = size_classes(percent, first_large)
 
     def combined(keys: np.ndarray, sets: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
         """Packed postings; sets that met already send one link instead of all of theirs."""
@@ -146,7 +171,7 @@ def meetings(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
         for members in shingle_sets(texts, words):
             if len(members) and (own := set_id(members)) not in seen:
                 seen.add(own)
-                for keys, kind in signatures(members, percent, first_large):
+                for keys, kind in signatures(members, percent, first_large, classes):
                     yield keys, np.full(len(keys), own), np.full(len(keys), kind, np.uint8)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
