@@ -48,7 +48,8 @@ class WordIds(dict):
     many at a time: their ids are told apart by the tokens that end a word.
     """
 
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    # Letters, then ASCII punctuation but for "'" and "<", which begin tokens with letters.
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -67,12 +68,12 @@ class WordIds(dict):
         return ids
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the plain ones among ``words`` that are new: letters, and perhaps a
-        full stop or comma, which is a token of its own."""
+        """Encode the plain ones among ``words`` that are new: letters, and perhaps
+        punctuation after them, which the tokenizer splits off and encodes by itself."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [(word, plain[1].lower(), plain[2].encode()) for word in words - self.keys()
-               if (plain := self.PLAIN.fullmatch(word.decode()))]
+        new = [(word, plain[1].lower(), plain[2].encode()) for word in words
+               if word not in self and (plain := self.PLAIN.fullmatch(word.decode()))]
         letters = list({text for _, text, _ in new})
         known: dict[str, bytes] = {}
         for first in range(0, len(letters), 1000):
@@ -82,9 +83,8 @@ class WordIds(dict):
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             data = ids.tobytes()
             known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
-        marks = {mark: self[mark] if mark else b"" for mark in (b"", b".", b",")}
-        for word, text, mark in new:
-            self[word] = known[text] + marks[mark]
+        for word, text, marks in new:
+            self[word] = known[text] + self[marks] if marks else known[text]
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -107,7 +107,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ca
             words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
             ids_of.learn(set().union(*words))
             for own in words:
-                ids = b"".join([ids_of[w] for w in own]) + end
+                ids = b"".join(map(ids_of.__getitem__, own)) + end
                 rows += [(k, at // 4, min(len(ids) - at, 4 * capacity) // 4, zlib.crc32(ids[at:at + 4 * capacity]))
                          for k, at in enumerate(range(0, len(ids), 4 * capacity))]
                 counts.append(len(rows))
