@@ -12,7 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
-from vitalstat.llm import archive, embeddings, extraction, jaccard, languages, mixing, packing, quality, repeats, toxicity
+from vitalstat.llm import archive, components, embeddings, extraction, jaccard, languages, mixing, packing, quality, repeats, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, n_words string"
@@ -143,6 +143,18 @@ def test_extraction_leaves_template_and_marked_parts(spark):
     assert got == {**{n: f"Head {n} & more\nFirst {n}\nsecond bold" for n in range(4)}, 9: "", 10: "plain"}
 
 
+@pytest.mark.parametrize("edges", [
+    [], [(1, 1), (None, 2)], [(5, 1), (7, 1), (1, 9), (9, 1)], [(n, n + 1) for n in range(40)], [(3, 1), (3, 2), (8, 9), (9, 7), (-4, 8)],
+    [(random.Random(n).randrange(90), random.Random(n + 99).randrange(90)) for n in range(70)]])
+def test_components_are_those_of_merging_edge_by_edge(spark, edges):
+    real = [(a, b) for a, b in edges if None not in (a, b) and a != b]
+    group = {n: n for edge in real for n in edge}
+    for a, b in real:
+        low, high = sorted((group[a], group[b]))
+        group = {n: low if g == high else g for n, g in group.items()}
+    same(components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect(), list(group.items()))
+
+
 def test_vector_links_match_all_pairs(spark):
     random_numbers = np.random.default_rng(1)
     centres = random_numbers.standard_normal((40, 16))

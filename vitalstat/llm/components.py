@@ -28,6 +28,14 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return out.where("node > neighbour").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one neighbour, and that one is no node itself."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("node").alias("end"), F.lit(1).alias("up")), F.struct(F.col("neighbour").alias("end"), F.lit(0).alias("up")))))
+    return ends.groupBy("end").agg(F.sum("up").alias("up"), F.min("up").alias("least_up")).where(
+        "up > 1 or (up = 1 and least_up = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge; the component is its smallest node.
 
@@ -37,13 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour")).distinct()
     )
-    state = None
-    while True:
-        before, state = state, links.agg(
-            F.count("*"), F.countDistinct("node"), F.sum(F.xxhash64("node", "neighbour").cast("decimal(38,0)"))
-        ).first()
-        if state == before or state[0] == 0:
-            break
+    while not _are_stars(links):
         links = stored(_star(_star(links, large=True), large=False))
     roots = links.select(F.col("neighbour").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select("node", F.col("neighbour").alias("component")).unionByName(roots)
