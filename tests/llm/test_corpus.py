@@ -171,6 +171,18 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[n].n_links == 0 and got[n].kept for n in range(401, 406))
 
 
+@pytest.mark.parametrize("spread", [0.02, 0.1])
+def test_large_crowd_of_different_near_vectors_is_linked(spark, spread):
+    random_numbers = np.random.default_rng(2)
+    units = random_numbers.standard_normal(64) + spread * random_numbers.standard_normal((5000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(units)]
+    got = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [got[n].n_links for n in range(len(units))] == want.tolist()
+    assert [n for n in got if got[n].kept] == [0]
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, sf_medium):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf_medium}/documents.parquet").collect()}
     found = [r for r in languages.document_languages(spark, sf_medium).collect() if r.held_out and truth[r.doc_id]]

@@ -3,8 +3,9 @@
 Each tree splits space by random directions, again and again; vectors close to a
 split go to both sides, so that near ones rarely part, and never in all trees. Trees
 are fitted to a bounded sample, every vector runs through all of them, and vectors in
-one leaf are compared exactly. Links join vectors into components, within which all
-links are counted.
+one leaf are compared exactly. A crowd of vectors too close together to be split is
+compared in blocks, spread over tasks. Links join vectors into components, within which
+all links are counted.
 """
 
 from __future__ import annotations
@@ -26,28 +27,32 @@ TREES = 8
 SAMPLE_VECTORS = 8192
 LEAF_SAMPLE = 64
 LEAF_ROWS = 2048
+DIRECTIONS = 8
 COUNT_ROWS = 2048
 
 
 class Tree:
     """Random splits of unit vectors, fitted until a leaf has at most ``leaf`` of them.
 
-    ``margin`` is how far beyond a split a vector still goes to both sides.
+    ``margin`` is how far beyond a split a vector still goes to both sides. Where so many
+    do that comparing both sides takes as long as comparing all, vectors stay one leaf.
     """
 
     def __init__(self, vectors: np.ndarray, leaf: int, margin: float, random: np.random.Generator):
         self.direction = None
         if len(vectors) <= leaf:
             return
-        direction = random.standard_normal(vectors.shape[1])
-        direction /= np.linalg.norm(direction)
-        at = vectors @ direction
-        split = float(np.median(at))
-        sides = [vectors[at <= split], vectors[at > split]]
-        if min(map(len, sides)) < len(vectors) // 4:  # mostly equal vectors cannot be split
-            return
-        self.direction, self.split, self.margin = direction, split, margin
-        self.sides = [Tree(side, leaf, margin, random) for side in sides]
+        for _ in range(DIRECTIONS):
+            direction = random.standard_normal(vectors.shape[1])
+            direction /= np.linalg.norm(direction)
+            at = vectors @ direction
+            split = float(np.median(at))
+            sides = [vectors[at <= split], vectors[at > split]]
+            reached = [int((at - split <= margin).sum()), int((at - split > -margin).sum())]
+            if min(map(len, sides)) >= len(vectors) // 4 and sum(n * n for n in reached) < len(vectors) ** 2:
+                self.direction, self.split, self.margin = direction, split, margin
+                self.sides = [Tree(side, leaf, margin, random) for side in sides]
+                return
 
     def leaves(self, vectors: np.ndarray, rows: np.ndarray, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
         """(leaf, rows) for the rows of ``vectors`` that reach each leaf."""
@@ -72,24 +77,28 @@ def split_margin(threshold: float, width: int) -> float:
     return float(np.sqrt(max(2 - 2 * threshold, 0.0) / width))
 
 
-def linked_stars(ids: np.ndarray, vectors: np.ndarray, threshold: float, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links among a leaf's unit vectors, as stars; an overfull leaf is split further first."""
-    if len(ids) > LEAF_ROWS:
-        tree = Tree(vectors, LEAF_ROWS // 2, split_margin(threshold, vectors.shape[1]), random)
-        if tree.direction is not None:
-            for _, rows in tree.leaves(vectors, np.arange(len(ids))):
-                if len(rows) < len(ids):
-                    yield from linked_stars(ids[rows], vectors[rows], threshold, random)
+def small_leaves(vectors: np.ndarray, rows: np.ndarray, threshold: float, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The rows of a leaf, split further while there are more than ``LEAF_ROWS`` and they can be."""
+    if len(rows) > LEAF_ROWS:
+        tree = Tree(vectors[rows], LEAF_ROWS // 2, split_margin(threshold, vectors.shape[1]), random)
+        parts = [part for _, part in tree.leaves(vectors, rows)]
+        if max(map(len, parts)) < len(rows):
+            for part in parts:
+                yield from small_leaves(vectors, part, threshold, random)
             return
+    yield rows
+
+
+def linked_stars(ids: np.ndarray, vectors: np.ndarray, threshold: float, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the unit vectors of the rows ``left`` and ``right``, as stars."""
     group = np.arange(len(ids))
-    for first in range(0, len(ids), LEAF_ROWS):
-        near = vectors[first:first + LEAF_ROWS] @ vectors.T >= threshold
-        for row in np.flatnonzero(near.sum(axis=1) > 1):
-            linked = np.unique(group[near[row]])
-            if len(linked) > 1:
-                group[np.isin(group, linked)] = linked[0]
+    near = vectors[left] @ vectors[right].T >= threshold
+    for row in np.flatnonzero(near.any(axis=1)):
+        linked, own = group[right[near[row]]], group[left[row]]
+        if (linked != own).any():
+            group[np.isin(group, linked)] = own
     apart = group != np.arange(len(ids))
-    yield ids[apart], ids[group[apart]]
+    return ids[apart], ids[group[apart]]
 
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -142,12 +151,27 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "e
         place, ids = unpack(table, "place", np.uint64), unpack(table, "node", np.int64)
         units = unpack(table, "vector", np.float64).reshape(len(ids), -1)
         order = np.argsort(place, kind="stable")
-        stars = [star for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1)
-                 for star in linked_stars(ids[rows], units[rows], threshold, np.random.default_rng(len(rows)))]
-        a, b = (np.concatenate(x) for x in zip(*stars)) if stars else (np.zeros(0, np.int64),) * 2
+        stars, crowds = [], []
+        for leaf in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+            for rows in small_leaves(units, leaf, threshold, np.random.default_rng(len(leaf))):
+                if len(rows) > LEAF_ROWS:  # named by its members, as several trees find the same crowd
+                    crowds.append((ids[rows], np.full(len(rows), mix(ids[rows].view(np.uint64)).sum()).view(np.int64)))
+                else:
+                    stars.append(linked_stars(ids[rows], units[rows], threshold, np.arange(len(rows)), np.arange(len(rows))))
+        a, b = (np.concatenate(x) for x in zip(*stars, *crowds)) if stars or crowds else (np.zeros(0, np.int64),) * 2
+        return pa.table({"a": a, "b": b, "crowd": np.arange(len(a)) >= sum(len(x) for x, _ in stars)})
+
+    def compare(table: pa.Table) -> pa.Table:
+        block, other = np.asarray(table["block"]), np.asarray(table["other"])
+        a, b = linked_stars(np.asarray(table["node"]), matrix(table["vector"]), threshold,
+                            np.flatnonzero(block <= other), np.flatnonzero(block >= other))
         return pa.table({"a": a, "b": b})
 
-    links = exchange(nodes.select("node", "kind", "vector"), send, ["place", "node", "vector"], receive, "a long, b long")
+    found = stored(exchange(nodes.select("node", "kind", "vector"), send, ["place", "node", "vector"], receive, "a long, b long, crowd boolean"))
+    crowds = found.where("crowd").select(F.col("a").alias("node"), F.col("b").alias("component")).distinct()
+    links = found.where("not crowd").select("a", "b").unionByName(
+        cluster_units(crowds, buckets, LEAF_ROWS).join(nodes.select(F.col("node").alias("own"), "vector"), F.col("node") == F.col("own"))
+        .select("unit", "node", "block", "other", "vector").groupBy("unit").applyInArrow(compare, "a long, b long"))
     components = stored(connected_components(links))
 
     def count(table: pa.Table) -> pa.Table:
