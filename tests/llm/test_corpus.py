@@ -143,6 +143,14 @@ def test_extraction_leaves_template_and_marked_parts(spark):
     assert got == {**{n: f"Head {n} & more\nFirst {n}\nsecond bold" for n in range(4)}, 9: "", 10: "plain"}
 
 
+@pytest.mark.parametrize("revised", [False, True])
+def test_block_of_one_article_stays_however_often_it_was_crawled(spark, revised):
+    page = "<div>Our site</div><article><h1>Head {0}</h1><p>First {0}{1}</p><blockquote class=q{0}>Quote {0}</blockquote></article>"
+    pages = [(3 * n + k, "http://h.example/", page.format(n, f" edit {k}" * revised)) for n in range(6) for k in range(3)]
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {3 * n + k: f"Head {n}\nFirst {n}{f' edit {k}' * revised}\nQuote {n}" for n in range(6) for k in range(3)}
+
+
 @pytest.mark.parametrize("edges", [
     [], [(1, 1), (None, 2)], [(5, 1), (7, 1), (1, 9), (9, 1)], [(n, n + 1) for n in range(40)], [(3, 1), (3, 2), (8, 9), (9, 7), (-4, 8)],
     [(random.Random(n).randrange(90), random.Random(n + 99).randrange(90)) for n in range(70)]])

@@ -2,13 +2,14 @@
 
 Pages of one host are filled from one template. Each page's tree of blocks is aligned
 with the tree of a reference page of its host by simple tree matching. Blocks that
-say the same wherever they are matched belong to the template; those that vary are
-slots. A page's content is what fills its slots, inside the article if there is one,
+say the same wherever they are matched, on a good share of the host's pages, belong to
+the template; the others are slots. A page's content is what fills its slots, inside the article if there is one,
 without the parts that HTML itself marks as navigation, forms, adverts and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -24,6 +25,8 @@ from vitalstat.llm.columns import unused_name
 from vitalstat.llm.storage import stored
 
 LEAST_PAGES = 3
+TEMPLATE_SHARE = 0.5
+WHOLE_PAGE = -1  # stands for a page among its blocks, to count pages
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)", re.DOTALL | re.IGNORECASE)
@@ -170,9 +173,10 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     """``pages`` with ``text``: the main text of each whole page, '' where it has none.
 
     Blocks are joined by a line feed. Pages without a URL count as one host. A host
-    needs ``LEAST_PAGES`` pages and varying article text for a template; without one,
-    only what HTML marks as beside the article is left out. An input column ``text``
-    is replaced.
+    needs ``LEAST_PAGES`` different pages and varying article text for a template, which
+    holds what at least ``TEMPLATE_SHARE`` of them say; copies of a page count once.
+    Without a template, only what HTML marks as beside the article is left out. An input
+    column ``text`` is replaced.
     """
     host = unused_name(pages, "host_")
     hosted = pages.withColumn(host, host_of(F.col(f"`{url}`")))
@@ -194,27 +198,29 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes: dict[str, tuple] = {}
         for batch in batches:
-            said: dict[tuple[str, int], list] = {}
-            for name, shape, text in zip(*(c.to_pylist() for c in batch.columns)):
+            said: set[tuple[str, int, int, int, bool]] = set()
+            for name, shape, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if shape not in shapes:
                     shapes[shape] = numbered(json.loads(shape))[0]
+                said.add((name, key, WHOLE_PAGE, 0, False))
                 for node, number in match(parse(text), shapes[shape])[1]:
                     if node.texts and not node.aside:
-                        words = "\n".join(t for _, t in node.texts)
-                        entry = said.setdefault((name, number), [0, words, words, node.article])
-                        entry[:3] = entry[0] + 1, min(entry[1], words), max(entry[2], words)
-            yield pa.RecordBatch.from_pydict({
-                "host": pa.array([h for h, _ in said], pa.string()), "node": pa.array([n for _, n in said], pa.int32()),
-                **{name: pa.array([e[k] for e in said.values()], kind) for k, (name, kind) in enumerate(
-                    (("pages", pa.int64()), ("least", pa.string()), ("most", pa.string()), ("article", pa.bool_())))}})
+                        words = "\n".join(t for _, t in node.texts).encode("utf-8", "replace")
+                        digest = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
+                        said.add((name, key, number, digest, node.article))
+            if said:
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    zip(*said), (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_()))], ["host", "page", "node", "words", "article"])
 
     reference = references.withColumnRenamed("host", "of")
-    blocks = filled.join(reference, F.col(host) == F.col("of")).select(host, "shape", f"`{page}`").mapInArrow(
-        aligned, "host string, node int, pages long, least string, most string, article boolean").groupBy("host", "node").agg(
-        F.sum("pages").alias("pages"), (F.min("least") == F.max("most")).alias("constant"), F.max("article").alias("article"))
+    blocks = filled.join(reference, F.col(host) == F.col("of")).select(host, "shape", F.xxhash64(f"`{page}`"), f"`{page}`").mapInArrow(
+        aligned, "host string, page long, node int, words long, article boolean").distinct().groupBy("host", "node").agg(
+        F.count("*").alias("pages"), (F.min("words") == F.max("words")).alias("constant"), F.max("article").alias("article"))
     templates = blocks.groupBy("host").agg(
-        F.collect_list(F.when(F.col("constant") & (F.col("pages") >= LEAST_PAGES), F.col("node"))).alias("template"),
-        F.max(~F.col("constant") & F.col("article")).alias("varies"))
+        F.max("pages").alias("all"), F.max(~F.col("constant") & F.col("article")).alias("varies"),
+        F.collect_list(F.when(F.col("constant") & (F.col("node") != WHOLE_PAGE) & (F.col("pages") >= LEAST_PAGES),
+                              F.struct("node", "pages"))).alias("constant")
+    ).select("host", "varies", F.filter("constant", lambda b: b["pages"] >= TEMPLATE_SHARE * F.col("all"))["node"].alias("template"))
     wrappers = stored(references.join(templates, "host", "left").select(
         F.col("host").alias("of"), F.to_json(F.struct("shape", F.when(F.col("varies"), F.col("template")).alias("template"))).alias("wrapper")))
     known: dict[str, tuple] = {}
