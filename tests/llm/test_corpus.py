@@ -105,6 +105,14 @@ def test_mix_keeps_to_targets_and_repeats_no_text_too_often(spark):
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] + 2 * mixing.BLOCK_WORDS for s in target)
 
 
+def test_mix_takes_small_sources_up_to_their_targets(spark):
+    rows = [(n, "w " * 100, "large", None) for n in range(600)] + [(1000 + n, "w " * (60 + 7 * n), f"small {n}", None) for n in range(40)]
+    rows.append((2000, "", "without words", None))
+    got = [r for r in mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect() if r.source != "large"]
+    assert [(r.source, r.taken) for r in got] == [(r.source, 3 * r["size"]) for r in got]
+    assert all(math.isclose(r.taken, r.target) for r in got)
+
+
 def test_packing_round_trip(docs):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

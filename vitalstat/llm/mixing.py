@@ -1,14 +1,18 @@
 """Mixing text sources to target weights with a low-discrepancy schedule.
 
 Each source's documents are shuffled into one stream and cut into blocks of equal
-token counts. Slot ``n`` of the mix maps the golden-ratio point ``frac(n * phi)``
-through the sources' cumulative shares, so that every stretch of the schedule is
-close to the target weights. The r-th slot of a source takes its block ``r``, and
-starts over after the last one. DataFrame operations only.
+token counts. A source has as many slots of the mix as blocks fill its target. Slot
+``n`` takes place ``n * step`` among them all, round and round, with a step close to
+the golden ratio: each place is taken once, so that every source gets all its slots,
+and every stretch of the schedule is close to the target weights. The r-th slot of a
+source takes its block ``r``, and starts over after the last one. DataFrame operations
+only.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from vitalstat.llm.ranking import running_total
 from vitalstat.llm.storage import stored
 
 GOLDEN = 0.618_033_988_749_894_9
-GOLDEN_STEP = GOLDEN * (1 << 20) % 1
+STEPS_TRIED = 50
 BLOCK_WORDS = 128
 MOST_REPEATS = 3
 ROWS_PER_PART = 5_000
@@ -53,26 +57,43 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(slot, source_key, turn, block) of the whole mix, for a stored table of targets.
+def golden_step(slots: int) -> int:
+    """A step near the golden ratio of ``slots`` that reaches each of them once.
+
+    Of the nearest ones it is the one whose ratio to ``slots`` has the smallest
+    continued fraction terms, which keeps any run of steps evenly spread.
+    """
+    def largest_term(step: int) -> int:
+        rest, most = slots, 0
+        while step:
+            most = max(most, rest // step)
+            rest, step = step, rest % step
+        return most
+
+    near = round(slots * GOLDEN)
+    return min((n for n in range(max(near - STEPS_TRIED, 1), near + STEPS_TRIED + 1) if math.gcd(n, slots) == 1), key=largest_term)
+
+
+def schedule(targets: DataFrame) -> DataFrame:
+    """(slot, source_key, turn, block) of the whole mix, for a stored table of targets
+    with the number of ``blocks`` of each source.
 
     ``turn`` counts how often the source began again, from 0. A slot that would take
     a block more than ``MOST_REPEATS`` times is left out.
     """
-    spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0
-    slots = spark.range(-(-int(total) // block_words)).select(F.col("id").alias("slot")).withColumn(
-        "point", (F.col("slot") % (1 << 20) * GOLDEN + F.floor(F.col("slot") / (1 << 20)) * GOLDEN_STEP) % 1
-    ).withColumn("cell", F.floor(F.col("point") * CELLS))
     upto = Window.orderBy("source_key")  # one row per source
-    shares = targets.where("target > 0").withColumn("high", F.sum("target").over(upto) / F.lit(float(total or 1)))
-    shares = shares.withColumn("low", F.lag("high", 1, 0.0).over(upto)).withColumn(
-        "high", F.when(F.lead("high").over(upto).isNull(), F.lit(2.0)).otherwise(F.col("high")))
-    # A point meets only the sources in its own small cell of the unit interval.
+    shares = targets.where("target > 0").withColumn(
+        "high", F.round(F.sum(F.col("target") / F.col("source_size") * F.col("blocks")).over(upto)).cast("long"))
+    shares = shares.withColumn("low", F.coalesce(F.lag("high").over(upto), F.lit(0))).where("low < high")
+    total = shares.agg(F.max("high")).first()[0] or 1
+    step, many = golden_step(total), 1 << 20  # steps are taken in two parts, as their product could be too large
+    slots = targets.sparkSession.range(total).select(F.col("id").alias("slot")).withColumn(
+        "place", (F.col("slot") % many * step + F.floor(F.col("slot") / many) * (step * many % total)) % total
+    ).withColumn("cell", F.floor(F.col("place") / total * CELLS))
+    # A place meets only the sources in its own small cell of all places.
     cells = shares.withColumn("cell", F.explode(F.sequence(
-        F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))))
-    drawn = slots.join(cells, "cell").where("point >= low and point < high").select(
-        "slot", "source_key", F.ceil(F.col("source_size") / block_words).alias("blocks"))
+        F.floor(F.col("low") / total * CELLS), F.floor((F.col("high") - 1) / total * CELLS))))
+    drawn = slots.join(cells, "cell").where("place >= low and place < high").select("slot", "source_key", "blocks")
     ranked = running_total(drawn, "source_key", F.floor(F.col("slot") / ROWS_PER_PART), [F.col("slot")], F.lit(1), "rank")
     return ranked.select("slot", "source_key", F.floor(F.col("rank") / F.col("blocks")).alias("turn"),
                          (F.col("rank") % F.col("blocks")).alias("block")).where(F.col("turn") < MOST_REPEATS)
@@ -85,22 +106,31 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", kee
     ``taken`` is how many words the mix takes from the row, repeats counted. A null
     source is a source of its own; a text without words is never taken. Reruns on
     the same rows agree; rows that are equal in ``keep`` and size are interchangeable.
+    A source's blocks have at most ``block_words`` words and differ by one at most.
     """
     sizes = stored(docs.select(
         *(F.col(f"`{c}`") for c in keep), F.col(f"`{source}`").cast("string").alias("source"),
         word_count(F.col(f"`{text}`")).alias("size"), F.monotonically_increasing_id().alias("row_")
     ).withColumn("source_key", F.xxhash64("source", F.col("source").isNull())))
-    targets = stored(source_targets(sizes))
-    uses = schedule(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
+    targets = stored(source_targets(sizes).withColumn("blocks", F.ceil(F.col("source_size") / block_words)))
+    uses = schedule(targets).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
     parts = sizes.count() // ROWS_PER_PART + 1
     shuffled = F.xxhash64(*(F.col(f"`{c}`") for c in keep), "size")
     placed = running_total(sizes, "source_key", F.pmod(shuffled, F.lit(parts)),
                            [shuffled, *(F.col(f"`{c}`") for c in keep), F.col("size"), F.col("row_")], F.col("size"), "begin")
-    pieces = placed.where("size > 0").select(
-        "row_", "source_key", "begin", (F.col("begin") + F.col("size")).alias("end"),
-        F.explode(F.sequence(F.floor(F.col("begin") / block_words),
-                             F.floor((F.col("begin") + F.col("size") - 1) / block_words))).alias("block"))
-    words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
+    # The first ``longer`` blocks of a source have one word more than the others.
+    cuts = targets.where("blocks > 0").select("source_key", F.floor(F.col("source_size") / F.col("blocks")).alias("least"),
+                          (F.col("source_size") % F.col("blocks")).alias("longer"))
+
+    def block_of(word: Column) -> Column:
+        return F.greatest(F.floor(word / (F.col("least") + 1)), F.floor((word - F.col("longer")) / F.col("least")))
+
+    def first_word(block: Column) -> Column:
+        return block * F.col("least") + F.least(block, F.col("longer"))
+
+    pieces = placed.where("size > 0").join(cuts, "source_key").withColumn("end", F.col("begin") + F.col("size")).withColumn(
+        "block", F.explode(F.sequence(block_of(F.col("begin")), block_of(F.col("end") - 1))))
+    words = F.least("end", first_word(F.col("block") + 1)) - F.greatest("begin", first_word(F.col("block")))
     taken = pieces.join(uses, ["source_key", "block"]).groupBy("row_").agg(F.sum(words * F.col("uses")).alias("taken"))
     return sizes.join(taken, "row_", "left").join(targets.drop("source"), "source_key").select(
         *(F.col(f"`{c}`") for c in keep), "source", "size", "source_size", "target",
