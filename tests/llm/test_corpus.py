@@ -199,6 +199,14 @@ def test_large_crowd_of_different_near_vectors_is_linked(spark, spread):
     assert [n for n in got if got[n].kept] == [0]
 
 
+def test_languages_of_few_often_repeated_texts_get_profiles(spark):
+    texts = [(f"l{n}", f"words of language {chr(97 + n)}") for n in range(20)] + [("l20", str(n)) for n in range(200)] + [("l20", "one")]
+    once, often = (languages.language_profiles(spark.createDataFrame(rows, "lang string, text string"), most_documents=5)
+                   for rows in (texts, texts * 50))
+    assert set(once) == set(often) == {f"l{n}" for n in range(21)}
+    assert all((once[name] == often[name]).all() for name in once)
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, sf_medium):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf_medium}/documents.parquet").collect()}
     found = [r for r in languages.document_languages(spark, sf_medium).collect() if r.held_out and truth[r.doc_id]]

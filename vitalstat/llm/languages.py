@@ -53,11 +53,13 @@ def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def language_profiles(docs: DataFrame, lang: str = "lang", text: str = "text",
                       most_documents: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
     """A profile per non-null value of ``lang``, from about ``most_documents`` of its
-    whole texts, chosen by a hash of the text. Languages without letters are left out."""
-    docs = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = docs.groupBy("lang").agg((F.lit(most_documents) / F.count("*")).alias("share")).withColumnRenamed("lang", "of")
+    different whole texts with letters, chosen by a hash of the text. Copies of a text
+    count once. Languages without letters are left out."""
+    docs = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
+    share = docs.groupBy("lang").agg((F.lit(most_documents) / F.count_distinct("key")).alias("share")).withColumnRenamed("lang", "of")
     sample = docs.join(share, F.col("lang") == F.col("of")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+        F.pmod("key", F.lit(1 << 20)) < F.col("share") * (1 << 20)).dropDuplicates(["lang", "key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
