@@ -35,8 +35,8 @@ CONTAINED_PERCENT = 80
 
 BREAKS = r".,;:!?\x0A-\x0D"
 SPACES = r"\x20\x09"
-CHUNK_BYTES = 8 << 20
-PARTITION_BYTES = 64 << 20
+CHUNK_BYTES = 4 << 20
+PARTITION_BYTES = 1 << 30
 #: Survivors pass on as a bitmap of this many bits. It has one size for every corpus; when
 #: many bits are set, more runs than needed are counted exactly, and none is missed.
 SURVIVOR_BITS = 1 << 27
@@ -117,7 +117,8 @@ def survivor_bits(docs: DataFrame, least: int) -> np.ndarray:
     ``docs`` has the columns lang and text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+    # Rows are large, so a task gets fewer of them than the session's partitions would give it.
+    partitions = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
