@@ -1,17 +1,62 @@
 """Connected components of a graph too large for one machine.
 
-Alternating large-star and small-star steps: each step links every node's
+Dense groups come with many more links than nodes. So first each task keeps only a
+spanning forest of its part of the links. Then alternating large-star and small-star steps: each step links every node's
 neighbours to the smallest of them, until the graph is a star per component.
 A node with very many neighbours only takes part in joins that Spark can split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstat.llm.storage import stored
 
+LINKS_PER_TASK = 250_000
+
+
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A link from every node to the smallest node that the links ``a`` - ``b`` lead to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = ends[:len(a)], ends[len(a):]
+    least = np.arange(len(nodes))
+    while (apart := least[one] != least[other]).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
+        while (nearer := least[least]).tobytes() != least.tobytes():
+            least = nearer
+    linked = least != np.arange(len(nodes))
+    return nodes[linked], nodes[least[linked]]
+
+
+def thinned(links: DataFrame) -> DataFrame:
+    """Links (node, neighbour) with the same components, at most one a node and task.
+
+    ``links`` is a stored table; a task holds about ``LINKS_PER_TASK`` of them.
+    """
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stars(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting)
+            node, neighbour = spanning_stars(np.asarray(table["node"]), np.asarray(table["neighbour"]))
+            return pa.RecordBatch.from_pydict({"node": node, "neighbour": neighbour})
+
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= 4 * LINKS_PER_TASK:
+                yield stars(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield stars(waiting)
+
+    return links.coalesce(links.count() // LINKS_PER_TASK + 1).mapInArrow(span, "node long, neighbour long")
+
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """(node, neighbour) pairs after one step; ``links`` has node > neighbour."""
@@ -42,9 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two long columns, ``a`` and ``b``. Self-loops, repeats and
     null ends are ignored; without edges the result is empty.
     """
-    links = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour")).distinct()
-    )
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour")))
+    links = stored(thinned(links).distinct())
     while not _are_stars(links):
         links = stored(_star(_star(links, large=True), large=False))
     roots = links.select(F.col("neighbour").alias("node")).distinct().withColumn("component", F.col("node"))

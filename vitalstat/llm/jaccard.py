@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vitalstat.llm.columns import row_key, unused_name
-from vitalstat.llm.components import cluster_units, connected_components
+from vitalstat.llm.components import cluster_units, connected_components, spanning_stars
 from vitalstat.llm.packed import bucket_count, exchange, pack, unpack
 from vitalstat.llm.storage import stored
 from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
@@ -188,8 +188,8 @@ def meetings(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
 
     def receive(table: pa.Table) -> pa.Table:
         a, b, kind, _ = stars(unpack(table, "key", np.uint64), unpack(table, "set", np.int64), unpack(table, "kind", np.uint8))
-        links = np.unique(np.rec.fromarrays([a, b, kind]))
-        return pa.table({"a": links.f0, "b": links.f1, "candidate": links.f2 == CANDIDATE})
+        (a, b), (c, d) = (spanning_stars(a[kind == k], b[kind == k]) for k in (LINK, CANDIDATE))
+        return pa.table({"a": np.concatenate([a, c]), "b": np.concatenate([b, d]), "candidate": np.arange(len(a) + len(c)) >= len(a)})
 
     return exchange(docs.select(F.col(f"`{text}`")), send, ["key", "set", "kind"], receive, "a long, b long, candidate boolean")
 
