@@ -128,7 +128,8 @@ def test_wide_feed_with_lines_above_header(spark, lake, scratch_dir):
     ('"Country Name","Country Code","2019","2020","2021",', '"Bland","BLA","1","2","3",'),
     ('"Country Name","Country Code","2019",', '"Bland","BLA","1",'),
     ('"Country Name","Country Code","2019","Year 2020",', '"Bland","BLA","1","2",'),
-], ids=["reordered", "added", "removed", "renamed"])
+    ('"Land","Kennung","Jahr 2019","Jahr 2020",', '"Bland","BLA","1","2",'),
+], ids=["reordered", "added", "removed", "renamed", "without any known name"])
 def test_changed_header_below_other_lines_is_refused(spark, lake, scratch_dir, header, line):
     folder = f"{scratch_dir}/gdp"
     above = ['"Data Source","Invented",', "", '"Last Updated Date","2024-06-30",', ""]   # made up for the test
@@ -140,6 +141,65 @@ def test_changed_header_below_other_lines_is_refused(spark, lake, scratch_dir, h
     assert [r["Country Code"] for r in lake.read(spark, "bronze", "gdp_raw").collect()] == ["ALA"]
 
 
+ABOVE = ['"Data Source","Invented",', "", '"Last Updated Date","2024-06-30",', ""]   # made up for the tests
+
+
+def release(folder, name, years, *rows):
+    """A made-up economy release with one column per year."""
+    return write(folder, name, [*ABOVE, ",".join(f'"{c}"' for c in ["Name", "Code", *years]) + ",",
+                                *(",".join(f'"{v}"' for v in row) + "," for row in rows)], newline="\r\n", bom=True)
+
+
+def test_refused_file_holds_up_no_other_table(spark, lake, scratch_dir):
+    gdp, daily = f"{scratch_dir}/gdp", f"{scratch_dir}/daily"
+    sources = {ingest.GDP_RAW: gdp, ingest.DAILY_RAW: daily}
+    release(gdp, "g1.csv", ["2019"], ["Aland", "ALA", "1"])
+    write(daily, "a.csv", [HEADER, daily_line("ABC", "2021-01-01")])
+    ingest.refresh(spark, lake, sources)
+    path = release(gdp, "g2.csv", ["2019", "2020"], ["Aland", "ALA", "1", "2"])
+    release(gdp, "g3.csv", ["2019"], ["Bland", "BLA", "3"])
+    write(daily, "b.csv", [HEADER, daily_line("ABC", "2021-01-02")])
+    with pytest.raises(ingest.HeaderMismatchError, match="g2.csv") as error:
+        ingest.refresh(spark, lake, sources)
+    assert {table: [p.rsplit("/", 1)[-1] for p in paths] for table, paths in error.value.refused.items()} == {"gdp_raw": ["g2.csv"]}
+    assert counts(spark, lake) == (2, 2) and os.path.exists(path)
+    write(daily, "c.csv", [HEADER, daily_line("ABC", "2021-01-03")])
+    ingest.refresh(spark, lake, sources)                      # refused once, not again
+    assert counts(spark, lake) == (3, 3)
+    assert sorted(tuple(r) for r in lake.read(spark, "bronze", "gdp_raw").collect()) == [("Aland", "ALA", "1"), ("Bland", "BLA", "3")]
+
+
+def test_rebuild_binds_each_file_by_its_own_header(spark, lake, scratch_dir):
+    folder = f"{scratch_dir}/gdp"
+    sources = {ingest.GDP_RAW: folder}
+    release(folder, "g1.csv", ["2018", "2019"], ["Aland", "ALA", "1", "2"])
+    ingest.refresh(spark, lake, sources)
+    now = time.time()
+    os.utime(release(folder, "g2.csv", ["2019", "2020", "2021"], ["Bland", "BLA", "3", "4", ""]), (now + 5, now + 5))
+    os.utime(release(folder, "other.csv", ["x"], ["Cland", "CLA", "3"]), (now, now))
+    write(folder, "unlike.csv", [*ABOVE, '"a","b","c",', '"1","2","3",'], mtime=now)
+    with pytest.raises(ingest.HeaderMismatchError, match="g2.csv"):
+        ingest.refresh(spark, lake, sources)
+    with pytest.raises(ingest.HeaderMismatchError, match="unlike.csv"):
+        ingest.full_refresh(spark, lake, sources)
+    table = lake.read(spark, "bronze", "gdp_raw").select("Name", "Code", "2018", "2019", "2020", "2021", "x")
+    expected = [("Aland", "ALA", "1", "2", None, None, None), ("Bland", "BLA", None, "3", "4", None, None),
+                ("Cland", "CLA", None, None, None, None, "3")]
+    assert sorted(map(tuple, table.collect())) == expected
+    release(folder, "g4.csv", ["2018", "2019"], ["Dland", "DLA", "5", "6"])      # a layout that the rebuild met
+    ingest.refresh(spark, lake, sources)
+    assert table.sparkSession.table(lake.table("bronze", "gdp_raw")).where("Code = 'DLA'").select("2018", "2019").first()[:] == ("5", "6")
+
+
+def test_format_is_found_from_the_landed_files(spark, lake, scratch_dir):
+    write(f"{scratch_dir}/tabs", "a.tsv", ["Code\tYear", "A,B\t2019"])
+    ingest.refresh(spark, lake, {ingest.HOSPITAL_BEDS_RAW: f"{scratch_dir}/tabs"})
+    assert lake.read(spark, "bronze", "hospital_beds_raw").first()[:] == ("A,B", "2019")
+    write(f"{scratch_dir}/other", "a.xlsx", ["Code"])
+    with pytest.raises(ValueError, match="xlsx"):
+        ingest.refresh(spark, lake, {ingest.HOSPITAL_DENSITY_RAW: f"{scratch_dir}/other"})
+
+
 def test_scheduled_job_takes_in_each_content_once(spark, lake, scratch_dir):
     # Made-up landed files: snapshots, economy archives and a health file.
     def archive(*values):

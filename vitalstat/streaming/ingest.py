@@ -11,7 +11,6 @@ scan, a projection and a write.
 
 from __future__ import annotations
 
-import csv
 import re
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalstat.operators.daily import FEED_COLUMNS, clean_daily, raw
+from vitalstat.streaming import headers
 from vitalstat.streaming.lakehouse import Lakehouse, record_generation
 
 HEADER_MISMATCH = "CSV header does not conform to the schema"
@@ -31,12 +31,10 @@ NEVER_TOO_OLD = "36500d"
 class CsvFeed:
     """How one landed CSV feed is read.
 
-    ``columns`` fixes the header; when None the header is read from the
-    earliest landed file (or from the existing table, whose schema is fixed
-    at its first refresh). ``lines_above_header`` lines precede the header;
-    such files are read without Spark's header handling, and a line that is
-    shorter than the header and fills at most its first ``fields_above_header``
-    fields counts as one of those above it.
+    ``columns`` fixes the header; when None the earliest landed file's header is
+    the table's until it is rebuilt. ``lines_above_header`` lines precede the
+    header; a line that is shorter than the header and fills at most its first
+    ``fields_above_header`` fields counts as one of those above it.
     """
 
     table: str
@@ -66,103 +64,95 @@ SILVER_DAILY = "daily"
 SILVER_DAILY_COMMENT = "Cleaned daily country-level time series; one row per raw row, corrections flagged"
 
 
-def earliest_file(spark: SparkSession, source_dir: str, glob: str = "*.csv") -> str | None:
-    """Path of the earliest landed file. The listing selects no content, so
-    no file bytes are read."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(source_dir)
-    first = listing.select("path", "modificationTime").orderBy("modificationTime", "path").limit(1).collect()
-    return first[0]["path"] if first else None
-
-
-def read_header(spark: SparkSession, source_dir: str, feed: CsvFeed) -> list[str]:
-    """Column names from the header line of the earliest landed file."""
-    path = earliest_file(spark, source_dir)
-    if path is None:
-        raise FileNotFoundError(f"no CSV file to take a header from in {source_dir}")
-    lines = spark.read.text(path).limit(feed.lines_above_header + 1).collect()
-    if len(lines) <= feed.lines_above_header:
-        raise ValueError(f"{path} ends before its header line")
-    names = next(csv.reader([lines[-1]["value"].lstrip("\ufeff")]))
-    if feed.trailing_delimiter and names and names[-1] == "":
-        names = names[:-1]
-    return names
-
-
-def feed_columns(spark: SparkSession, lake: Lakehouse, feed: CsvFeed, source_dir: str) -> list[str]:
-    if feed.columns:
-        return list(feed.columns)
-    if lake.exists(spark, "bronze", feed.table):
-        return [c for c in lake.read(spark, "bronze", feed.table).columns if c not in LINEAGE_FIELDS]
-    return read_header(spark, source_dir, feed)
-
-
 LINEAGE_FIELDS = ("source_file_name", "ingested_at")
+OTHER_WIDTH = "__other_width"
 
 
-OTHER_WIDTH = "__other_width"
+def header_log(lake: Lakehouse, feed: CsvFeed, generation: str) -> str:
+    return lake.checkpoint_path("bronze", feed.table, generation, "headers")
 
 
-def _header_guard(names: list[str], trailing: list[str]) -> tuple[Column, Column]:
-    """(is the header line, raises on another header) for files read without
-    Spark's header handling. A line with two or more column names among its fields
-    is a header; it must have all names in order and no further field."""
-    fields = F.array(*[raw(n) for n in [*names, *trailing]])
-    expected = F.array(*[F.lit(n) for n in names], *[F.lit(None).cast("string") for _ in trailing])
-    is_header = fields.eqNullSafe(expected) & raw(OTHER_WIDTH).isNull()
-    looks_like_one = F.size(F.array_intersect(F.array_compact(fields), F.array(*[F.lit(n) for n in names]))) >= min(2, len(names))
-    guard = F.when(
-        looks_like_one & ~is_header,
-        F.raise_error(F.concat(F.lit(f"{HEADER_MISMATCH}: a file's header differs from the table's columns, reading file "),
-                               F.col("_metadata.file_path"))),
-    )
-    return is_header, guard
+def judge_landed(spark: SparkSession, lake: Lakehouse, feed: CsvFeed, source_dir: str, generation: str, rebuild: bool = False) -> list[str]:
+    """Compare new files' headers with the table's; returns the paths of refused files.
+
+    A table takes the layouts that it was built from: its feed's fixed columns, the
+    earliest file's header at its first refresh, or all headers that a rebuild met.
+    """
+    kind = headers.landed_format(spark, source_dir)
+    if kind is None:
+        return []
+    log = header_log(lake, feed, generation)
+    known = [list(feed.columns)] if feed.columns else headers.layouts(spark, log)
+    if not known and lake.exists(spark, "bronze", feed.table):
+        known = [[c for c in lake.read(spark, "bronze", feed.table).columns if c not in LINEAGE_FIELDS]]
+    return headers.judge_files(
+        spark, source_dir, log, headers.DELIMITERS[kind], known,
+        feed.fields_above_header, feed.trailing_delimiter, rebuild)
+
+
+def _is_header(names: list[str], fields: list[str]) -> Column:
+    """Whether a row's fields are the names of its file's header, in order."""
+    same = raw(fields[0]).isin(names[0], "\ufeff" + names[0])
+    for name, field in zip(names[1:], fields[1:]):
+        same = same & raw(field).eqNullSafe(F.lit(name))
+    return F.coalesce(same, F.lit(False))
 
 
 def bronze_stream(
     spark: SparkSession, feed: CsvFeed, source_dir: str, names: list[str], lineage: bool = False,
-    source_root: str | None = None,
+    source_root: str | None = None, judged: DataFrame | None = None, layouts: list[list[str]] | None = None,
+    kind: str = "csv",
 ) -> DataFrame:
-    """Streaming rows of every new CSV file in ``source_dir``, all fields as
-    text exactly as written (empty field read as null), named by ``names``.
+    """Streaming rows of every new file in ``source_dir``, all fields as text exactly
+    as written (empty field read as null), named by ``names``.
+
+    With ``judged``, only its accepted files give rows, and each file's fields are bound
+    by the names in its own header, one of ``layouts``; a column that a file lacks is null.
+    Without it, every file must have the header ``names``.
 
     With ``lineage`` each row also carries ``source_file_name`` (base name of
     its file) and ``ingested_at`` (the time of its micro-batch). With
     ``source_root`` it carries ``source_file`` (the file's path below that
     root, with a leading ``/``) and ``file_modified_at`` instead.
     """
-    fields = [StructField(n, StringType()) for n in names]
-    trailing = ["__trailing"] if feed.trailing_delimiter else []
-    fields += [StructField(n, StringType()) for n in trailing]
-    if feed.lines_above_header:
-        fields.append(StructField(OTHER_WIDTH, StringType()))
+    layouts = layouts or [names]
+    fields = [f"__{k}" for k in range(max(map(len, layouts)) + feed.trailing_delimiter)]
+    columns = [StructField(n, StringType()) for n in fields]
     reader = (
-        spark.readStream.schema(StructType(fields))
+        spark.readStream.option("header", False).option("sep", headers.DELIMITERS[kind])
         .option("multiLine", True)
         .option("escape", '"')
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", f"*.{kind}")
         # Files may land out of order; never skip one for being older than
         # the newest file already seen (the source's default is seven days).
         .option("maxFileAge", NEVER_TOO_OLD)
     )
-    if feed.lines_above_header == 0:
-        rows = reader.option("header", True).option("enforceSchema", False).csv(source_dir)
+    if feed.lines_above_header:
+        columns.append(StructField(OTHER_WIDTH, StringType()))
+        reader = reader.option("columnNameOfCorruptRecord", OTHER_WIDTH)
+    rows = reader.schema(StructType(columns)).csv(source_dir)
+    if feed.lines_above_header:
+        rows = rows.where(raw(OTHER_WIDTH).isNull() | F.coalesce(*map(raw, fields[feed.fields_above_header:])).isNotNull())
+    kept = [F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_name").alias("__name"),
+            F.col("_metadata.file_modification_time").alias("__modified")]
+    rows = rows.select(*map(raw, fields), *kept)
+    if judged is not None:
+        layout = F.array_position(F.array(*[F.array(*map(F.lit, own)) for own in layouts]), F.col("names"))
+        rows = rows.join(judged.where("accepted").select(F.col("file_path").alias("__path"), layout.alias("__layout")), "__path")
     else:
-        rows = reader.option("header", False).option("columnNameOfCorruptRecord", OTHER_WIDTH).csv(source_dir)
-        is_header, guard = _header_guard(names, trailing)
-        later = F.coalesce(*[raw(n) for n in names[feed.fields_above_header:]])
-        rows = rows.filter(guard.isNull() & ~is_header & (raw(OTHER_WIDTH).isNull() | later.isNotNull()))
-    out = [raw(n).alias(n) for n in names]
+        rows = rows.withColumn("__layout", F.lit(1))
+    header, bound = F.lit(False), {name: F.lit(None).cast("string") for name in names}
+    for number, own in enumerate(layouts, 1):
+        here = F.col("__layout") == number
+        header = header | (here & _is_header(own, fields))
+        for name, field in zip(own, fields):
+            bound[name] = raw(field) if len(layouts) == 1 else F.when(here, raw(field)).otherwise(bound[name])
+    out = [bound[n].alias(n) for n in names]
     if lineage:
-        out += [
-            F.col("_metadata.file_name").alias("source_file_name"),
-            F.current_timestamp().alias("ingested_at"),
-        ]
+        out += [F.col("__name").alias("source_file_name"), F.current_timestamp().alias("ingested_at")]
     if source_root is not None:
-        out += [
-            relative_path(F.col("_metadata.file_path"), source_root).alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("file_modified_at"),
-        ]
-    return rows.select(*out)
+        out += [relative_path(F.col("__path"), source_root).alias("source_file"), F.col("__modified").alias("file_modified_at")]
+    return rows.where(~header).select(*out)
 
 
 def relative_path(path: Column, root: str) -> Column:
@@ -194,11 +184,21 @@ def _sink(df: DataFrame, spark: SparkSession, lake: Lakehouse, layer: str, table
 def start_bronze(
     spark: SparkSession, lake: Lakehouse, feed: CsvFeed, source_dir: str,
     lineage: bool = False, generation: str | None = None,
-) -> StreamingQuery:
-    """Start a triggered refresh of one bronze table from its landing folder."""
+) -> StreamingQuery | None:
+    """Start a triggered refresh of one bronze table from the accepted files in its
+    landing folder; nothing starts where no file was ever accepted."""
     lake.create_layers(spark)
-    names = feed_columns(spark, lake, feed, source_dir)
-    return _sink(bronze_stream(spark, feed, source_dir, names, lineage), spark, lake, "bronze", feed.table, generation)
+    log = header_log(lake, feed, generation or lake.current_generation(spark, "bronze", feed.table))
+    layouts = headers.layouts(spark, log)
+    if not layouts:
+        return None
+    if lake.exists(spark, "bronze", feed.table):
+        names = [c for c in lake.read(spark, "bronze", feed.table).columns if c not in LINEAGE_FIELDS]
+    else:
+        names = list(dict.fromkeys(name for own in layouts for name in own))
+    rows = bronze_stream(spark, feed, source_dir, names, lineage, judged=headers.read_judged(spark, log), layouts=layouts,
+                         kind=headers.landed_format(spark, source_dir) or "csv")
+    return _sink(rows, spark, lake, "bronze", feed.table, generation)
 
 
 def start_silver_daily(spark: SparkSession, lake: Lakehouse, generation: str | None = None) -> StreamingQuery:
@@ -211,26 +211,19 @@ def start_silver_daily(spark: SparkSession, lake: Lakehouse, generation: str | N
 
 
 class HeaderMismatchError(RuntimeError):
-    """A landed file's header differs from the table's columns."""
+    """Landed files whose headers differ from their tables' columns.
 
+    ``refused`` has the paths of these files by table name.
+    """
 
-def _messages(err: BaseException) -> str:
-    """Messages of an error and of every cause beneath it, including the
-    causes carried by the JVM exception behind a Spark error."""
-    parts = [str(err)]
-    origin = getattr(err, "_origin", None)
-    while origin is not None:
-        try:
-            parts.append(str(origin.getMessage()))
-            origin = origin.getCause()
-        except Exception:
-            break
-    return "\n".join(parts)
+    def __init__(self, refused: dict[str, list[str]]):
+        self.refused = refused
+        found = "; ".join(f"{table}: {', '.join(paths)}" for table, paths in refused.items())
+        super().__init__(f"{HEADER_MISMATCH} of the table, files refused for {found}")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; then raise the first failure, if any. A file
-    whose header does not match the table raises :class:`HeaderMismatchError`."""
+    """Wait for every query; then raise the first failure, if any."""
     failures = []
     for q in queries:
         try:
@@ -238,36 +231,55 @@ def await_all(queries: list[StreamingQuery]) -> None:
         except Exception as err:
             failures.append(err)
     if failures:
-        text = _messages(failures[0])
-        if HEADER_MISMATCH in text:
-            detail = next((line for line in text.splitlines() if "reading file" in line), "")
-            raise HeaderMismatchError(f"{HEADER_MISMATCH}. {detail}".strip()) from failures[0]
         raise failures[0]
 
 
 def refresh(
     spark: SparkSession, lake: Lakehouse, sources: dict[CsvFeed, str],
-    lineage: bool = False, silver: bool = True, generation: str | None = None,
+    lineage: bool = False, silver: bool = True, generation: str | None = None, rebuild: bool = False,
 ) -> None:
     """One triggered refresh: every bronze table takes its new files (the
-    streams run concurrently), then, once all bronze streams finished, silver
+    streams run concurrently), then, once all bronze streams ended, silver
     takes the rows newly appended to bronze daily. Each stream stops when
-    caught up."""
-    await_all([start_bronze(spark, lake, feed, d, lineage, generation) for feed, d in sources.items()])
-    if silver and DAILY_RAW in sources:
+    caught up.
+
+    Files with a changed header are passed over. A table that fails holds up no other
+    one; only after everything else is up to date, the first failure is raised, or
+    :class:`HeaderMismatchError` with the files refused in this refresh."""
+    lake.create_layers(spark)
+    refused, started, failures = {}, [], []
+    for feed, source_dir in sources.items():
+        try:
+            own = generation or lake.current_generation(spark, "bronze", feed.table)
+            if paths := judge_landed(spark, lake, feed, source_dir, own, rebuild):
+                refused[feed.table] = paths
+            started.append(start_bronze(spark, lake, feed, source_dir, lineage, generation))
+        except Exception as err:
+            failures.append(err)
+    for query in filter(None, started):
+        try:
+            query.awaitTermination()
+        except Exception as err:
+            failures.append(err)
+    if silver and DAILY_RAW in sources and lake.exists(spark, "bronze", DAILY_RAW.table):
         first_run = not lake.exists(spark, "silver", SILVER_DAILY)
         await_all([start_silver_daily(spark, lake, generation)])
         if first_run:
             lake.publish_comment(spark, "silver", SILVER_DAILY, SILVER_DAILY_COMMENT)
+    if failures:
+        raise failures[0]
+    if refused:
+        raise HeaderMismatchError(refused)
 
 
 def full_refresh(spark: SparkSession, lake: Lakehouse, sources: dict[CsvFeed, str], lineage: bool = False) -> None:
     """Rebuild the bronze tables of ``sources`` and silver daily from every
-    landed file, ignoring earlier progress. Both tables and their checkpoints
-    move to a new generation folder together; earlier folders are left as
-    they were."""
+    landed file, ignoring earlier progress. Files may have different headers;
+    each value goes to the column that its own file names. Both tables and their
+    checkpoints move to a new generation folder together; earlier folders are left
+    as they were."""
     generation = lake.new_generation()
     tables = [("bronze", f.table) for f in sources] + ([("silver", SILVER_DAILY)] if DAILY_RAW in sources else [])
     for layer, table in tables:
         spark.sql(f"DROP TABLE IF EXISTS {lake.table(layer, table)}")
-    refresh(spark, lake, sources, lineage=lineage, generation=generation)
+    refresh(spark, lake, sources, lineage=lineage, generation=generation, rebuild=True)
