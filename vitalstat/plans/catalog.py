@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstat.streaming.lakehouse import Lakehouse, record_generation
+from vitalstat.streaming.lakehouse import Lakehouse, point_table
 
 
 def publish(spark: SparkSession, lake: Lakehouse, df: DataFrame, layer: str, name: str, comment: str) -> None:
@@ -13,9 +13,5 @@ def publish(spark: SparkSession, lake: Lakehouse, df: DataFrame, layer: str, nam
     Readers switch to the new generation only once it is fully written."""
     lake.create_layers(spark)
     generation = lake.new_generation()
-    path = lake.data_path(layer, name, generation)
-    df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {lake.table(layer, name)}")
-    spark.sql(f"CREATE TABLE {lake.table(layer, name)} USING parquet LOCATION '{path}'")
-    record_generation(spark, lake, layer, name, generation)
-    lake.publish_comment(spark, layer, name, comment)
+    df.write.mode("errorifexists").parquet(lake.data_path(layer, name, generation))
+    point_table(spark, lake, layer, name, generation, comment)

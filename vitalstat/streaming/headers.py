@@ -26,15 +26,12 @@ def listing(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).alias("extension"))
 
 
-def landed_format(spark: SparkSession, source_dir: str) -> str | None:
-    """The extension of the delimited text files in a folder; None if it holds no files.
-
-    Fails when the files are of several kinds or of one that no reader exists for.
-    """
-    found = sorted(r["extension"] or "none" for r in listing(spark, source_dir).select("extension").distinct().collect())
-    if len(found) > 1 or found and found[0] not in DELIMITERS:
-        raise ValueError(f"{source_dir} must hold files of one of the types {', '.join(DELIMITERS)}, but has: {', '.join(found)}")
-    return found[0] if found else None
+def file_type(extensions: set[str | None], source_dir: str) -> str:
+    """The one type of delimited text that a folder's files have; fails on any other."""
+    if len(extensions) != 1 or not extensions <= DELIMITERS.keys():
+        found = ", ".join(sorted(e or "no extension" for e in extensions))
+        raise ValueError(f"{source_dir} must hold files of one of the types {', '.join(DELIMITERS)}, but has: {found}")
+    return next(iter(extensions))
 
 
 def field_names(line: Column, delimiter: str) -> Column:
@@ -74,34 +71,36 @@ def read_judged(spark: SparkSession, log: str) -> DataFrame:
 
 
 def judge_files(
-    spark: SparkSession, source_dir: str, log: str, delimiter: str, known: list[list[str]] | None,
+    spark: SparkSession, source_dir: str, log: str, known: list[list[str]],
     fields_above: int = 0, trailing: bool = False, rebuild: bool = False,
 ) -> list[str]:
     """Judge the files that are not in ``log`` yet, and return the paths refused just now.
 
     ``known`` are the layouts that the table takes. Without any, the earliest file's
     header is the layout; in a ``rebuild`` every header is accepted that shares a name
-    with the newest file's.
+    with the newest file's. Only paths and headers of new files pass through the driver.
     """
     new = listing(spark, source_dir).join(read_judged(spark, log), "file_path", "left_anti").orderBy("modified", "path").collect()
     if not new:
         return []
-    heads = header_names(spark, [r["path"] for r in new], delimiter, fields_above, trailing)
+    delimiter = DELIMITERS[file_type({r["extension"] for r in new}, source_dir)]
+    found = header_names(spark, [r["path"] for r in new], delimiter, fields_above, trailing).collect()
+    names = {r["file_path"]: list(r["names"]) for r in found}
+    own = [names.get(r["file_path"]) for r in new]
     if known:
-        accepted = F.array_contains(F.array(*[F.array(*map(F.lit, names)) for names in known]), F.col("names"))
+        accepted = [header in known for header in own]
+    elif rebuild:
+        accepted = [bool(set(header or ()) & set(own[-1] or ())) for header in own]
     else:
-        of = new[-1 if rebuild else 0]["file_path"]
-        first = heads.where(F.col("file_path") == of).first()
-        layout = F.array(*map(F.lit, first["names"] if first else [])).cast("array<string>")
-        accepted = F.arrays_overlap("names", layout) if rebuild else F.col("names") == layout
-    listed = spark.createDataFrame([(r["file_path"],) for r in new], "file_path string")
-    judged = listed.join(heads, "file_path", "left").select("file_path", "names", F.coalesce(accepted, F.lit(False)).alias("accepted"))
-    judged.coalesce(1).write.mode("append").parquet(log)
-    refused = {r["file_path"] for r in read_judged(spark, log).where("not accepted").select("file_path").collect()}
-    return [r["path"] for r in new if r["file_path"] in refused]
-
-
-def layouts(spark: SparkSession, log: str) -> list[list[str]]:
-    """The different headers of the accepted files, the widest first."""
-    found = read_judged(spark, log).where("accepted").select("names").distinct().collect()
-    return sorted((list(r["names"]) for r in found), key=lambda names: (-len(names), names))
+        accepted = [header is not None and header == own[0] for header in own]
+    judged = [(r["file_path"], header, fits) for r, header, fits in zip(new, own, accepted)]
+    spark.createDataFrame(judged, JUDGED).coalesce(1).write.mode("append").parquet(log)
+    return [r["path"] for r, fits in zip(new, accepted) if not fits]
+
+
+def layouts(spark: SparkSession, log: str) -> tuple[str, list[list[str]]]:
+    """The type of the accepted files, and their different headers, the widest first."""
+    extension = F.lower(F.substring_index("file_path", ".", -1)).alias("extension")
+    found = read_judged(spark, log).where("accepted").select(extension, "names").distinct().collect()
+    ordered = sorted((list(r["names"]) for r in found), key=lambda names: (-len(names), names))
+    return (found[0]["extension"] if found else "csv"), ordered

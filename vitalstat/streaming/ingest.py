@@ -78,16 +78,12 @@ def judge_landed(spark: SparkSession, lake: Lakehouse, feed: CsvFeed, source_dir
     A table takes the layouts that it was built from: its feed's fixed columns, the
     earliest file's header at its first refresh, or all headers that a rebuild met.
     """
-    kind = headers.landed_format(spark, source_dir)
-    if kind is None:
-        return []
     log = header_log(lake, feed, generation)
-    known = [list(feed.columns)] if feed.columns else headers.layouts(spark, log)
+    known = [list(feed.columns)] if feed.columns else headers.layouts(spark, log)[1]
     if not known and lake.exists(spark, "bronze", feed.table):
         known = [[c for c in lake.read(spark, "bronze", feed.table).columns if c not in LINEAGE_FIELDS]]
     return headers.judge_files(
-        spark, source_dir, log, headers.DELIMITERS[kind], known,
-        feed.fields_above_header, feed.trailing_delimiter, rebuild)
+        spark, source_dir, log, known, feed.fields_above_header, feed.trailing_delimiter, rebuild)
 
 
 def _is_header(names: list[str], fields: list[str]) -> Column:
@@ -189,15 +185,14 @@ def start_bronze(
     landing folder; nothing starts where no file was ever accepted."""
     lake.create_layers(spark)
     log = header_log(lake, feed, generation or lake.current_generation(spark, "bronze", feed.table))
-    layouts = headers.layouts(spark, log)
+    kind, layouts = headers.layouts(spark, log)
     if not layouts:
         return None
     if lake.exists(spark, "bronze", feed.table):
         names = [c for c in lake.read(spark, "bronze", feed.table).columns if c not in LINEAGE_FIELDS]
     else:
         names = list(dict.fromkeys(name for own in layouts for name in own))
-    rows = bronze_stream(spark, feed, source_dir, names, lineage, judged=headers.read_judged(spark, log), layouts=layouts,
-                         kind=headers.landed_format(spark, source_dir) or "csv")
+    rows = bronze_stream(spark, feed, source_dir, names, lineage, judged=headers.read_judged(spark, log), layouts=layouts, kind=kind)
     return _sink(rows, spark, lake, "bronze", feed.table, generation)
 
 

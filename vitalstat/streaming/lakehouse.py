@@ -128,6 +128,25 @@ def attach(spark: SparkSession, lake: Lakehouse) -> None:
             )
 
 
+def point_table(spark: SparkSession, lake: Lakehouse, layer: str, name: str, version: str, comment: str | None = None) -> None:
+    """Make the complete version folder ``version`` the contents of a table.
+
+    Readers find the old contents or the new ones, never none. Only a version with
+    other columns or types than the table has makes it a new table."""
+    path = lake.data_path(layer, name, version)
+    if lake.exists(spark, layer, name):
+        if lake.read(spark, layer, name).dtypes == spark.read.parquet(path).dtypes:
+            spark.sql(f"ALTER TABLE {lake.table(layer, name)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"{lake.schema(layer)}.{name}")
+        else:
+            spark.sql(f"DROP TABLE {lake.table(layer, name)}")
+    if not lake.exists(spark, layer, name):
+        spark.sql(f"CREATE TABLE {lake.table(layer, name)} USING parquet LOCATION '{path}'")
+    record_generation(spark, lake, layer, name, version)
+    if comment:
+        lake.publish_comment(spark, layer, name, comment)
+
+
 def replace_table(spark: SparkSession, lake: Lakehouse, layer: str, name: str, df: DataFrame, version: str) -> str:
     """Write ``df`` as version ``version`` of a table and point the table at
     it. Writing the same version again overwrites only that version's folder,
@@ -136,10 +155,5 @@ def replace_table(spark: SparkSession, lake: Lakehouse, layer: str, name: str, d
     lake.create_layers(spark)
     path = lake.data_path(layer, name, version)
     df.write.mode("overwrite").parquet(path)
-    if lake.exists(spark, layer, name):
-        spark.sql(f"ALTER TABLE {lake.table(layer, name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{lake.schema(layer)}.{name}")
-    else:
-        spark.sql(f"CREATE TABLE {lake.table(layer, name)} USING parquet LOCATION '{path}'")
-    record_generation(spark, lake, layer, name, version)
+    point_table(spark, lake, layer, name, version)
     return path
