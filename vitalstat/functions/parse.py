@@ -125,6 +125,12 @@ def number_or_null(c: Column | str) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+def finite_or_null(c: Column | str) -> Column:
+    """The number, or null for NaN and infinity."""
+    col = as_column(c)
+    return F.when(~F.isnan(col) & (F.abs(col) < float("inf")), col)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     seconds = F.unix_seconds(as_column(ts))

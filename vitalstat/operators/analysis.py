@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstat.functions.parse import is_number, is_three_capitals, normalize_code, utc_date
+from vitalstat.functions.parse import finite_or_null, is_number, is_three_capitals, normalize_code, utc_date
 from vitalstat.functions.text import nfc
 from vitalstat.operators.indicators import (
     GDP_CURRENT,
@@ -170,6 +170,60 @@ def income_group_outcomes(gold: DataFrame) -> DataFrame:
     )
 
 
+def capacity_adjusted_mortality(gold: DataFrame, daily: DataFrame, least_countries: int = 4) -> DataFrame:
+    """Deaths per million within each income group, after allowing for median age and
+    hospital beds by ordinary least squares.
+
+    ``adjusted`` is what the fit leaves plus the group's mean. Groups with fewer than
+    ``least_countries`` countries, or whose inputs don't vary on their own, have no fit.
+    The fit comes from each group's sums alone; groups hold one row per country.
+    """
+    age = finite_or_null("median_age")
+    ages = daily.groupBy("country_code").agg(F.max_by(age, F.when(age.isNotNull(), F.col("observation_date"))).alias("median_age"))
+    y, a, b = "deaths_per_million", "median_age", "hospital_beds_per_10k"
+    usable = gold.join(ages, "country_code").where(F.col("income_group").isNotNull()).select(
+        "country_code", "income_group", *(finite_or_null(c).alias(c) for c in (y, a, b))).dropna(subset=[y, a, b])
+    groups = usable.groupBy("income_group").agg(
+        F.count("*").alias("n"), *(F.avg(c).alias(f"mean_{c}") for c in (y, a, b)),
+        F.var_pop(a).alias("aa"), F.var_pop(b).alias("bb"), F.covar_pop(a, b).alias("ab"),
+        F.covar_pop(a, y).alias("ay"), F.covar_pop(b, y).alias("by"))
+    spread = F.col("aa") * F.col("bb") - F.col("ab") * F.col("ab")
+    fitted = (F.col("n") >= least_countries) & (spread > 1e-10 * F.col("aa") * F.col("bb"))
+    slopes = groups.select(
+        "income_group", *(f"mean_{c}" for c in (y, a, b)),
+        F.when(fitted, (F.col("ay") * F.col("bb") - F.col("by") * F.col("ab")) / spread).alias("slope_a"),
+        F.when(fitted, (F.col("by") * F.col("aa") - F.col("ay") * F.col("ab")) / spread).alias("slope_b"))
+    expected = F.col(f"mean_{y}") + F.col("slope_a") * (F.col(a) - F.col(f"mean_{a}")) + F.col("slope_b") * (F.col(b) - F.col(f"mean_{b}"))
+    return usable.join(slopes, "income_group").select(
+        "country_code", "income_group", y, a, b, expected.alias("expected"), (F.col(y) - expected + F.col(f"mean_{y}")).alias("adjusted"))
+
+
+def country_year_panel(yearly: DataFrame, aligned: DataFrame, dimension: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each country's yearly mortality beside that year's economy and health capacity.
+
+    ``yearly`` has a row per country and ``year``. An economy code that ``crosswalk`` maps
+    to just one daily code also stands for that country; a country's own code comes first,
+    then the smallest of the others that has a value. Missing parts are null.
+    """
+    mapped = crosswalk.groupBy(F.col("gdp_code").alias("code")).agg(
+        F.count_distinct("daily_code").alias("codes"), F.min("daily_code").alias("stands_for")).where("codes = 1")
+    offered = aligned.where(F.col("dim1").isNull()).withColumnRenamed("country_code", "code")
+    known = offered.select(F.col("code").alias("country_code"), F.lit("").alias("alias"), "year", "indicator_code", "value", "value_year").unionByName(
+        offered.join(mapped, "code").select(F.col("stands_for").alias("country_code"), F.col("code").alias("alias"), "year", "indicator_code", "value", "value_year"))
+    taken = known.groupBy("country_code", "year", "indicator_code").agg(F.min_by(F.struct("value", "value_year"), "alias").alias("taken"))
+
+    def of(indicator: str, field: str, name: str) -> Column:
+        return F.max(F.when(F.col("indicator_code") == indicator, F.col(f"taken.{field}"))).alias(name)
+
+    wide = taken.groupBy("country_code", "year").agg(
+        of(GDP_CURRENT, "value", "gdp_per_capita"), of(GDP_CURRENT, "value_year", "gdp_year"),
+        of(HOSPITAL_BEDS, "value", "hospital_beds_per_10k"), of(HOSPITAL_BEDS, "value_year", "beds_year"),
+        of(HOSPITAL_DENSITY, "value", "hospital_density"), of(HEALTH_CENTRE_DENSITY, "value", "health_centre_density"))
+    return yearly.join(wide, ["country_code", "year"], "left").join(dimension.select("country_code", "income_group"), "country_code", "left").select(
+        "country_code", "year", "income_group", "deaths", "cases", "population", "deaths_per_million", "cases_per_million",
+        "gdp_per_capita", "gdp_year", "hospital_beds_per_10k", "beds_year", "hospital_density", "health_centre_density")
+
+
 def _pearson(x: str, y: str) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y)))
 

@@ -25,14 +25,16 @@ def mortality_outcome(
     daily: DataFrame,
     period_start: dt.date = dt.date(2020, 1, 1),
     period_end: dt.date = dt.date(2022, 12, 31),
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Deaths and cases per million per country over an inclusive period.
+    """Deaths and cases per million per country over an inclusive period, and per
+    value of the columns ``by`` if any.
 
     ``population`` is that of the latest period row with a population;
     the per-million rates are null unless it is above zero.
     """
     in_period = daily.filter(F.col("observation_date").between(F.lit(period_start), F.lit(period_end)))
-    per_country = in_period.groupBy("country_code").agg(
+    per_country = in_period.groupBy(*by, "country_code").agg(
         _sum_numbers("new_deaths").alias("deaths"),
         _sum_numbers("new_cases").alias("cases"),
         F.max_by(
@@ -42,7 +44,7 @@ def mortality_outcome(
     )
     positive = F.col("population") > 0
     return per_country.select(
-        "country_code", "deaths", "cases", "population",
+        *by, "country_code", "deaths", "cases", "population",
         F.when(positive, F.col("deaths") * 1_000_000 / F.col("population")).alias("deaths_per_million"),
         F.when(positive, F.col("cases") * 1_000_000 / F.col("population")).alias("cases_per_million"),
         "days_reported",

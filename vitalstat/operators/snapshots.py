@@ -90,7 +90,7 @@ def exact_duplicate_rows(feed: DataFrame) -> DataFrame:
     ).withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
 
 
-def _best_row(df: DataFrame, keys: list[str], count_name: str | None) -> DataFrame:
+def best_row(df: DataFrame, keys: list[str], count_name: str | None) -> DataFrame:
     """Reduce to one row per key by the tie-break order, using ``max`` over a
     struct of the ordering columns (a partial aggregation, not a sort of all
     rows per key)."""
@@ -106,7 +106,7 @@ def resolve_duplicates(valid: DataFrame) -> DataFrame:
     """One row per (country_code, observation_date) among valid cleaned rows:
     the row from the newest file holding the key, with a total tie-break, plus
     ``row_count``, the number of valid rows with that key over all files."""
-    best = _best_row(valid, KEY_COLUMNS, "row_count")
+    best = best_row(valid, KEY_COLUMNS, "row_count")
     return best.select(
         *SILVER_COLUMNS[:-2],
         is_below_zero("new_cases").alias("has_negative_case_correction"),
@@ -123,7 +123,7 @@ def revision_history(valid: DataFrame) -> DataFrame:
     row is emitted when new or total cases or deaths differ null-safely from
     the previous file's row. The window per key spans one row per file.
     """
-    per_file = _best_row(valid, [*KEY_COLUMNS, "source_file"], None)
+    per_file = best_row(valid, [*KEY_COLUMNS, "source_file"], None)
     w = Window.partitionBy(*KEY_COLUMNS).orderBy("file_modified_at", "source_file")
     compared = ["new_cases", "new_deaths", "total_cases", "total_deaths"]
     lagged = per_file.select(

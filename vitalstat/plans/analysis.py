@@ -8,7 +8,10 @@ intermediate results are built by the small helper functions at the top.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstat.functions.sql import sql_double, sql_int
 from vitalstat.operators import analysis as an
@@ -18,6 +21,8 @@ from vitalstat.operators import indicators as ind
 from vitalstat.operators import names as nm
 from vitalstat.operators import series as se
 from vitalstat.operators import snapshots as snap
+from vitalstat.operators import vintages as vt
+from vitalstat.operators import waves as wv
 from vitalstat.operators.daily import valid_daily_rows
 from vitalstat.plans.daily import RESOLVE_DUPLICATES_SQL, VALID_DAILY_SQL
 from vitalstat.sources import tables as tb
@@ -107,7 +112,46 @@ def date_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-week forecast of each country's smoothed daily cases."""
-    return fc.case_forecast(_dedup(spark, tables_dir))
+    return fc.case_forecast(snap.resolve_duplicates(valid_daily_rows(tb.all_daily(spark, tables_dir))))
+
+
+def case_fatality_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deadly each country's successive waves were."""
+    return wv.case_fatality_by_wave(snap.resolve_duplicates(valid_daily_rows(tb.daily_updates(spark, tables_dir))))
+
+
+def case_to_death_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By how many days each country's deaths trail its cases."""
+    return wv.case_to_death_lag(snap.resolve_duplicates(valid_daily_rows(tb.daily_updates(spark, tables_dir))))
+
+
+def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete daily case counts are, by the time since their day."""
+    return vt.reporting_completeness(valid_daily_rows(tb.all_daily(spark, tables_dir)))
+
+
+def mortality_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's mortality outcome as it stood at the end of every month."""
+    feed = tb.all_daily(spark, tables_dir)
+    return vt.mortality_vintages(valid_daily_rows(feed), feed)
+
+
+def corrected_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts with negative corrections worked back into earlier days."""
+    return vt.corrected_daily_counts(snap.resolve_duplicates(valid_daily_rows(tb.all_daily(spark, tables_dir))))
+
+
+def capacity_adjusted_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mortality within income groups, after allowing for age and hospital beds."""
+    return an.capacity_adjusted_mortality(_gold(spark, tables_dir), _dedup(spark, tables_dir))
+
+
+def country_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mortality, economy and health capacity per country and year, 2020 to 2024."""
+    yearly = se.mortality_outcome(
+        _dedup(spark, tables_dir).withColumn("year", F.year("observation_date")), dt.date(2020, 1, 1), dt.date(2024, 12, 31), by=("year",))
+    return an.country_year_panel(
+        yearly, align_annual(spark, tables_dir), _dimension(spark, tables_dir), code_crosswalk(spark, tables_dir))
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 DAILY_FEED = "daily_country_feed"
+DAILY_UPDATES = "daily_update_feed"
 GDP_FEED = "gdp_wide_feed"
 HEALTH_FEED = "health_indicator_feed"
 LANDED_FILES = "landed_files"
@@ -32,6 +33,16 @@ def daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DAILY_FEED)
 
 
+def daily_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feed as small daily files, with the columns of the daily feed."""
+    return read_table(spark, tables_dir, DAILY_UPDATES)
+
+
+def all_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete snapshots and daily updates as one feed."""
+    return daily_feed(spark, tables_dir).unionByName(daily_updates(spark, tables_dir))
+
+
 def gdp_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, GDP_FEED)
 
