@@ -151,6 +151,28 @@ def test_extraction_leaves_template_and_marked_parts(spark):
     assert got == {**{n: f"Head {n} & more\nFirst {n}\nsecond bold" for n in range(4)}, 9: "", 10: "plain"}
 
 
+def test_extraction_of_odd_markup(spark):
+    pages = {
+        '<body class="has-sidebar post"><div class="page-sidebar"><article class="social-science"><p>Text</article></div><p class=sidebar>no': "Text",
+        "<div class='social-science'><p>Text</div><div class='cookie-banner'>no</div>": "Text",
+        "<div>" * 10_000 + "Deep": "Deep",
+        '<p class="x>Hello': "Hello",
+        "a <b '" * 170_000: None,
+        "<article><p>Text</article><section class='comments'><article>no</article></section>": "Text",
+    }
+    rows = [(n, f"http://h{n}.example/", page, "x", "y", "z") for n, page in enumerate(pages)]
+    got = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, of string, wrapper string, shape string"))
+    assert got.columns == ["page_id", "url", "html", "of", "wrapper", "shape", "text"]
+    assert [r.text for r in got.orderBy("page_id").collect() if r.page_id != 4] == [t for t in pages.values() if t is not None]
+    assert extraction.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_notice_repeated_between_paragraphs_is_left_out(spark):
+    page = "<article><h1>Head {0}</h1><p>First {0}</p><p>Sign up for our letter</p><p>Second {0}</p></article>"
+    got = extraction.extract_text(spark.createDataFrame([(n, "http://h.example/", page.format(n)) for n in range(8)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {n: f"Head {n}\nFirst {n}\nSecond {n}" for n in range(8)}
+
+
 @pytest.mark.parametrize("revised", [False, True])
 def test_block_of_one_article_stays_however_often_it_was_crawled(spark, revised):
     page = "<div>Our site</div><article><h1>Head {0}</h1><p>First {0}{1}</p><blockquote class=q{0}>Quote {0}</blockquote></article>"

@@ -25,22 +25,26 @@ from vitalstat.llm.columns import unused_name
 from vitalstat.llm.storage import stored
 
 LEAST_PAGES = 3
+LEAST_PAGES_AMID = 6  # for one of several neighbouring blocks, since few articles may share a paragraph
+DEEPEST = 100
 TEMPLATE_SHARE = 0.5
 WHOLE_PAGE = -1  # stands for a page among its blocks, to count pages
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)", re.DOTALL | re.IGNORECASE)
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # Elements within a line of text, elements without content, and those that are never article text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
-# Names that authors give to such parts.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|masthead|menu|modal|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE)
+# Words in the class names that authors give to such parts, and words that may stand beside them there.
+ASIDE_WORDS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|masthead|menu|modal|nav\w*|newsletter|"
+    r"notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+LAYOUT_WORDS = re.compile(
+    r"|\d+|area|bar|block|bottom|box|buttons?|container|form|global|header|icons?|inner|items?|left|links?|list|main|media|outer|page|panel|"
+    r"primary|right|secondary|section|signup|site|slot|text|top|unit|wrap|wrapper")
 PARAGRAPH_ENDS = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -57,10 +61,21 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
+def names_aside(names: str) -> bool:
+    """Whether a class name, id or role as a whole names a part beside the article."""
+    return any(
+        any(map(ASIDE_WORDS.fullmatch, words)) and all(ASIDE_WORDS.fullmatch(w) or LAYOUT_WORDS.fullmatch(w) for w in words)
+        for words in (re.split("[_-]", name) for name in names.lower().split()))
+
+
 def parse(page: str) -> Node:
-    """The tree of a page's block elements; markup that is cut off or unclosed ends with the page."""
+    """The tree of a page's block elements; markup that is cut off or unclosed ends with the page.
+
+    Names never set aside the page's first article, nor what it stands in. Elements more
+    than ``DEEPEST`` levels down become neighbours.
+    """
     root = Node("")
-    stack, waiting, place = [root], [], 0
+    stack, waiting, place, article_seen = [root], [], 0, False
 
     def end_block() -> None:
         nonlocal place
@@ -84,7 +99,9 @@ def parse(page: str) -> Node:
                 end_block()
             continue
         names = "" if token[2] or not token[4] else " ".join(m.strip("\"'") for m in MARKS.findall(token[4]))
-        aside = tag in ASIDE or bool(names and ASIDE_NAMES.search(names)) or tag == "header" and not any(n.article for n in stack)
+        first_article = tag in ("article", "main") and not token[2] and not article_seen
+        named = bool(names) and tag not in ("html", "body") and not first_article and names_aside(names)
+        aside = tag in ASIDE or named or tag == "header" and not any(n.article for n in stack)
         if tag in INLINE and not aside and not (token[2] and any(n.label.split(" ")[0] == tag for n in stack)):
             continue
         end_block()
@@ -97,8 +114,12 @@ def parse(page: str) -> Node:
         closed = SIBLINGS.get(tag, {"p"} if tag in PARAGRAPH_ENDS else ())
         while len(stack) > 1 and stack[-1].label.split(" ")[0] in closed:
             stack.pop()
+        if first_article and not any(n.label.split(" ")[0] in ASIDE for n in stack):
+            article_seen = True
+            for outer in stack:
+                outer.aside = False
         node = Node(f"{tag} {names}".strip(), aside or stack[-1].aside, stack[-1].article or tag in ("article", "main"))
-        stack[-1].children.append(node)
+        stack[min(len(stack), DEEPEST) - 1].children.append(node)
         stack.append(node)
     if at < len(page) and not re.match(r"<[a-zA-Z/!?]", page[at:]):
         waiting.append(page[at:])
@@ -150,16 +171,21 @@ def match(node: Node, reference: tuple) -> tuple[int, list[tuple[Node, int]]]:
     return rows[-1][0] + 1, [(node, reference[1]), *rows[-1][1]]
 
 
+def digest(text: str) -> int:
+    """A 64-bit number for a block's words."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def content(root: Node, template: set[int]) -> str:
-    """Blocks of the article, or else of the page, in page order."""
+    """Blocks of the article, or else of the page, in page order; ``template`` has the
+    places of blocks to leave out."""
     found: list[tuple[int, str]] = []
     whole: list[tuple[int, str]] = []
     waiting = [root]
     while waiting:
         node = waiting.pop()
         if not node.aside:
-            if id(node) not in template:
-                (found if node.article else whole).extend(node.texts)
+            (found if node.article else whole).extend(block for block in node.texts if block[0] not in template)
             waiting += node.children
     return "\n".join(text for _, text in sorted(found or whole))
 
@@ -191,36 +217,33 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
             yield pa.RecordBatch.from_pydict({"host": pa.array(list(best), pa.string()), "key": pa.array([k for k, _ in best.values()], pa.int64()),
                                               "shape": pa.array(shapes, pa.string())})
 
-    filled = hosted.where(F.col(f"`{page}`").isNotNull())
+    filled = hosted.where(F.col(f"`{page}`").isNotNull()).select(host, page)
     references = stored(filled.select(host, F.xxhash64(f"`{page}`"), f"`{page}`").mapInArrow(
         outlines, "host string, key long, shape string").groupBy("host").agg(F.min_by("shape", F.struct("key", "shape")).alias("shape")))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes: dict[str, tuple] = {}
         for batch in batches:
-            said: set[tuple[str, int, int, int, bool]] = set()
+            said: set[tuple[str, int, int, int, bool, bool]] = set()
             for name, shape, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if shape not in shapes:
                     shapes[shape] = numbered(json.loads(shape))[0]
-                said.add((name, key, WHOLE_PAGE, 0, False))
+                said.add((name, key, WHOLE_PAGE, 0, False, False))
                 for node, number in match(parse(text), shapes[shape])[1]:
-                    if node.texts and not node.aside:
-                        words = "\n".join(t for _, t in node.texts).encode("utf-8", "replace")
-                        digest = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
-                        said.add((name, key, number, digest, node.article))
+                    if not node.aside:
+                        said.update((name, key, number, digest(block), node.article, len(node.texts) > 1) for _, block in node.texts)
             if said:
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
-                    zip(*said), (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_()))], ["host", "page", "node", "words", "article"])
+                    zip(*said), (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_()))], ["host", "page", "node", "words", "article", "amid"])
 
     reference = references.withColumnRenamed("host", "of")
     blocks = filled.join(reference, F.col(host) == F.col("of")).select(host, "shape", F.xxhash64(f"`{page}`"), f"`{page}`").mapInArrow(
-        aligned, "host string, page long, node int, words long, article boolean").distinct().groupBy("host", "node").agg(
-        F.count("*").alias("pages"), (F.min("words") == F.max("words")).alias("constant"), F.max("article").alias("article"))
-    templates = blocks.groupBy("host").agg(
-        F.max("pages").alias("all"), F.max(~F.col("constant") & F.col("article")).alias("varies"),
-        F.collect_list(F.when(F.col("constant") & (F.col("node") != WHOLE_PAGE) & (F.col("pages") >= LEAST_PAGES),
-                              F.struct("node", "pages"))).alias("constant")
-    ).select("host", "varies", F.filter("constant", lambda b: b["pages"] >= TEMPLATE_SHARE * F.col("all"))["node"].alias("template"))
+        aligned, "host string, page long, node int, words long, article boolean, amid boolean").groupBy("host", "node", "words").agg(
+        F.count_distinct("page").alias("pages"), F.max("article").alias("article"), F.max("amid").alias("amid"))
+    whole = blocks.where(F.col("node") == WHOLE_PAGE).select(F.col("host").alias("of"), F.col("pages").alias("all"))
+    often = (F.col("pages") >= F.when(F.col("amid"), LEAST_PAGES_AMID).otherwise(LEAST_PAGES)) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
+    templates = blocks.where(F.col("node") != WHOLE_PAGE).join(whole, F.col("host") == F.col("of")).groupBy("host").agg(
+        F.max(~often & F.col("article")).alias("varies"), F.collect_list(F.when(often, F.array(F.col("node").cast("long"), "words"))).alias("template"))
     wrappers = stored(references.join(templates, "host", "left").select(
         F.col("host").alias("of"), F.to_json(F.struct("shape", F.when(F.col("varies"), F.col("template")).alias("template"))).alias("wrapper")))
     known: dict[str, tuple] = {}
@@ -233,14 +256,16 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
             if wrapper and text:
                 if wrapper not in known:
                     w = json.loads(wrapper)
-                    known[wrapper] = numbered(json.loads(w["shape"]))[0], frozenset(w.get("template") or ())
+                    known[wrapper] = numbered(json.loads(w["shape"]))[0], frozenset(map(tuple, w.get("template") or ()))
                 shape, constant = known[wrapper]
-                template = {id(node) for node, number in match(root, shape)[1] if number in constant} if constant else template
+                if constant:
+                    template = {at for node, number in match(root, shape)[1] for at, block in node.texts if (number, digest(block)) in constant}
             found.append(content(root, template))
         return pa.array(found, pa.string())
 
-    return hosted.join(wrappers, F.col(host) == F.col("of"), "left").select(
-        *(F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"), main_text(F.col(f"`{page}`"), F.col("wrapper")).alias("text"))
+    of, wrapper = unused_name(hosted, "of_"), unused_name(hosted, "wrapper_")
+    return hosted.join(wrappers.toDF(of, wrapper), F.col(host) == F.col(of), "left").select(
+        *(F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"), main_text(F.col(f"`{page}`"), F.col(wrapper)).alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
