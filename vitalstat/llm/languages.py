@@ -58,7 +58,8 @@ def language_profiles(docs: DataFrame, lang: str = "lang", text: str = "text",
     docs = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     share = docs.groupBy("lang").agg((F.lit(most_documents) / F.count_distinct("key")).alias("share")).withColumnRenamed("lang", "of")
-    sample = docs.join(share, F.col("lang") == F.col("of")).where(
+    # One row per language, each of which gets a profile on the driver; so only the sample is shuffled.
+    sample = docs.join(F.broadcast(share), F.col("lang") == F.col("of")).where(
         F.pmod("key", F.lit(1 << 20)) < F.col("share") * (1 << 20)).dropDuplicates(["lang", "key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
