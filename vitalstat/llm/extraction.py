@@ -237,15 +237,18 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
                     zip(*said), (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_()))], ["host", "page", "node", "words", "article", "amid"])
 
     reference = references.withColumnRenamed("host", "of")
-    blocks = filled.join(reference, F.col(host) == F.col("of")).select(host, "shape", F.xxhash64(f"`{page}`"), f"`{page}`").mapInArrow(
+    blocks = stored(filled.join(reference, F.col(host) == F.col("of")).select(host, "shape", F.xxhash64(f"`{page}`"), f"`{page}`").mapInArrow(
         aligned, "host string, page long, node int, words long, article boolean, amid boolean").groupBy("host", "node", "words").agg(
-        F.count_distinct("page").alias("pages"), F.max("article").alias("article"), F.max("amid").alias("amid"))
-    whole = blocks.where(F.col("node") == WHOLE_PAGE).select(F.col("host").alias("of"), F.col("pages").alias("all"))
-    often = (F.col("pages") >= F.when(F.col("amid"), LEAST_PAGES_AMID).otherwise(LEAST_PAGES)) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
-    templates = blocks.where(F.col("node") != WHOLE_PAGE).join(whole, F.col("host") == F.col("of")).groupBy("host").agg(
-        F.max(~often & F.col("article")).alias("varies"), F.collect_list(F.when(often, F.array(F.col("node").cast("long"), "words"))).alias("template"))
+        F.count_distinct("page").alias("pages"), F.max("article").alias("article"), F.max("amid").alias("amid")))
+    hosts = blocks.groupBy(F.col("host").alias("of")).agg(
+        F.max(F.when(F.col("node") == WHOLE_PAGE, F.col("pages"))).alias("all"),
+        F.min(F.when(F.col("article"), F.col("pages"))).alias("rarest")
+    ).select("of", "all", (F.col("rarest") < TEMPLATE_SHARE * F.col("all")).alias("varies"))
+    repeated = blocks.where((F.col("node") != WHOLE_PAGE) & (F.col("pages") >= F.when(F.col("amid"), LEAST_PAGES_AMID).otherwise(LEAST_PAGES)))
+    templates = repeated.join(hosts, F.col("host") == F.col("of")).where(F.col("varies") & (F.col("pages") >= TEMPLATE_SHARE * F.col("all"))).groupBy(
+        "host").agg(F.collect_list(F.array(F.col("node").cast("long"), "words")).alias("template"))
     wrappers = stored(references.join(templates, "host", "left").select(
-        F.col("host").alias("of"), F.to_json(F.struct("shape", F.when(F.col("varies"), F.col("template")).alias("template"))).alias("wrapper")))
+        F.col("host").alias("of"), F.to_json(F.struct("shape", "template")).alias("wrapper")))
     known: dict[str, tuple] = {}
 
     @F.arrow_udf(StringType())
