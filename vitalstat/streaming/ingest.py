@@ -113,9 +113,12 @@ def bronze_stream(
     """
     layouts = layouts or [names]
     fields = [f"__{k}" for k in range(max(map(len, layouts)) + feed.trailing_delimiter)]
+    checked = judged is None and not feed.lines_above_header  # then Spark compares the header, and fails on another
+    if checked:
+        fields[:len(names)] = names
     columns = [StructField(n, StringType()) for n in fields]
     reader = (
-        spark.readStream.option("header", False).option("sep", headers.DELIMITERS[kind])
+        spark.readStream.option("header", checked).option("enforceSchema", False).option("sep", headers.DELIMITERS[kind])
         .option("multiLine", True)
         .option("escape", '"')
         .option("pathGlobFilter", f"*.{kind}")
