@@ -1,5 +1,5 @@
 """Jobs over the landed-file listing that only read it: archive members,
-routing targets, header columns and reader formats. The jobs that write
+routing targets, column names and types, and reader formats. The jobs that write
 landed files live in ``vitalstat.operators.landing``."""
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def route_by_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header column names of every landed CSV file."""
-    return ld.header_columns(landed_files(spark, tables_dir))
+    """Name and inferred type of every column of every landed CSV file."""
+    return ld.column_types(landed_files(spark, tables_dir))
 
 
 def scan_detect_format(spark: SparkSession, tables_dir: str) -> DataFrame:

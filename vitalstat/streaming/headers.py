@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 DELIMITERS = {"csv": ",", "tsv": "\t"}
 JUDGED = "file_path string, names array<string>, accepted boolean"
-_FIELD = r'(?:^|{0})("(?:[^"]++|"")*+"|[^{0}]*+)'
+_FIELD = r'{0}("(?:[^"]++|"")*+"|[^{0}]*+)'
 
 
 def listing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def field_names(line: Column, delimiter: str) -> Column:
     """The names in a header line: without byte-order mark, quotes and line end. A name
     may hold delimiters and doubled quotes, but no line break."""
     bare = F.regexp_replace(F.regexp_replace(line, r"^\x{FEFF}", ""), r"\r$", "")
-    fields = F.regexp_extract_all(bare, F.lit(_FIELD.format(delimiter)), F.lit(1))
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), bare), F.lit(_FIELD.format(delimiter)), F.lit(1))
     return F.transform(fields, lambda name: F.replace(F.regexp_replace(name, '^"|"$', ""), F.lit('""'), F.lit('"')))
 
 
