@@ -219,7 +219,12 @@ def silver_health(health: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def newest_indicator_values(typed: DataFrame) -> DataFrame:
+# Order in which one row wins over another for the same indicator, country, year and sector.
+INDICATOR_KEY = ["indicator_code", "country_code", "year", "dim1"]
+INDICATOR_ORDER = ["date_modified", "file_modified_at", "source_file", "value", "is_latest_year"]
+
+
+def newest_indicator_values(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The newest row per (indicator, country, year, sector), null sector as
     its own value, rows without a year left out. The winner has the latest
     ``date_modified``, then the latest file, then the greatest
@@ -228,11 +233,10 @@ def newest_indicator_values(typed: DataFrame) -> DataFrame:
     ``typed`` is the typed health table with ``file_modified_at`` kept. The
     result does not depend on the order in which files are merged.
     """
-    ordered = ["date_modified", "file_modified_at", "source_file", "value", "is_latest_year"]
     best = (
         typed.filter(F.col("year").isNotNull())
-        .groupBy("indicator_code", "country_code", "year", "dim1")
-        .agg(F.max(F.struct(*ordered)).alias("__b"))
+        .groupBy(*INDICATOR_KEY)
+        .agg(F.max(F.struct(*INDICATOR_ORDER)).alias("__b"))
     )
     return best.select(
         "indicator_code", "country_code", "year", "dim1",
@@ -240,6 +244,7 @@ def newest_indicator_values(typed: DataFrame) -> DataFrame:
         F.col("__b.date_modified").alias("date_modified"),
         F.col("__b.source_file").alias("source_file"),
         F.col("__b.is_latest_year").alias("is_latest_year"),
+        *[F.col(f"__b.{c}").alias(c) for c in keep],
     )
 
 
