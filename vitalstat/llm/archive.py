@@ -8,8 +8,8 @@ restores every record.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from vitalstat.llm.storage import shared_folder
 LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 2000
 ID_PREFIX = "urn:page:"
+BATCH_BYTES = 1 << 24
 
 
 def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -29,7 +30,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     Payloads of at least ``LEAST_SHARED_BYTES`` bytes are shared; the record with the
     largest id holds them. Rows that repeat that id with that payload hold it as well.
     A null payload is empty; a null id or URL leaves its header out. Control
-    characters and spaces of a URL are percent-encoded.
+    characters and spaces of a URL are percent-encoded, each as its own code. All
+    records carry the time of writing as their date.
     """
     records = pages.select(
         F.col(f"`{page_id}`").cast("string").alias("id"), F.col(f"`{page_id}`").alias("number"), F.col(f"`{url}`").alias("url"),
@@ -38,7 +40,10 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     holders = records.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy(F.col("digest").alias("shared")).agg(
         F.max("number").alias("holder"), F.count("*").alias("uses")).where("uses > 1 and holder is not null")
     revisit = F.col("holder").isNotNull() & ~F.col("number").eqNullSafe(F.col("holder"))
-    target = F.regexp_replace(F.regexp_replace("url", " ", "%20"), r"[\x00-\x1F\x7F]", "%0A")
+    unsafe = r"[\x00-\x20\x7F]"
+    encoded = F.transform(F.split("url", ""), lambda c: F.when(c.rlike(unsafe), F.concat(F.lit("%"), F.hex(c))).otherwise(c))
+    target = F.when(F.col("url").rlike(unsafe), F.array_join(encoded, "")).otherwise(F.col("url"))
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
     def header(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -47,6 +52,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit(f"<{ID_PREFIX}"), "id", F.lit(">"))),
+        header("WARC-Date", written),
         header("WARC-Target-URI", target),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(revisit, header("WARC-Refers-To", F.concat(F.lit(f"<{ID_PREFIX}"), F.col("holder").cast("string"), F.lit(">")))).otherwise(""),
@@ -61,29 +67,41 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(header, digest, payload) of every record; revisits have no payload.
 
-    Records are found by their stated lengths, so payloads may hold anything. A record
+    Records are found by their stated lengths, so payloads may hold anything. Files are
+    unpacked piece by piece, also those with a compressed part for every record. A record
     that is cut short or whose payload does not have its stated digest raises an error.
     """
+    schema = pa.schema([("header", pa.string()), ("digest", pa.string()), ("payload", pa.binary())])
+
+    def records_of(archive: gzip.GzipFile) -> Iterator[tuple[str, str, bytes | None]]:
+        while line := archive.readline():
+            lines = []
+            while line not in (b"\r\n", b""):
+                lines.append(line)
+                line = archive.readline()
+            header = b"".join(lines).decode().removesuffix("\r\n")
+            fields = dict(text.split(": ", 1) for text in header.split("\r\n")[1:])
+            length, digest = int(fields["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha256:")
+            content = archive.read(length)
+            payload = content if fields["WARC-Type"] == "response" else None
+            if len(content) < length or archive.read(4) != b"\r\n\r\n" or (
+                    payload is not None and hashlib.sha256(payload).hexdigest() != digest):
+                raise ValueError(f"damaged archive record: {header}")
+            yield header, digest, payload
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                data, at = zlib.decompress(content.as_buffer(), wbits=31), 0
-                headers, digests, payloads = [], [], []
-                while at < len(data):
-                    end = data.index(b"\r\n\r\n", at)
-                    header = data[at:end].decode()
-                    fields = dict(line.split(": ", 1) for line in header.split("\r\n")[1:])
-                    begin, at = end + 4, end + 4 + int(fields["Content-Length"])
-                    payload = data[begin:at] if fields["WARC-Type"] == "response" else None
-                    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                    if data[at:at + 4] != b"\r\n\r\n" or payload is not None and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged archive record: {header}")
-                    at += 4
-                    headers.append(header)
-                    digests.append(digest)
-                    payloads.append(payload)
-                yield pa.RecordBatch.from_pydict({
-                    "header": pa.array(headers, pa.string()), "digest": pa.array(digests, pa.string()), "payload": pa.array(payloads, pa.binary())})
+                rows, size = [], 0
+                with gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer())) as archive:
+                    for row in records_of(archive):
+                        rows.append(row)
+                        size += len(row[0]) + len(row[2] or b"")
+                        if size >= BATCH_BYTES:
+                            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                            rows, size = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInArrow(parse, "header string, digest string, payload binary")

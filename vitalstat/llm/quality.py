@@ -103,11 +103,11 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     percent of them in repeated windows. kept: neither that, nor a broken rule for
     which the document's host is an offender.
     """
-    name = unused_name(measured, "host_")
-    verdicts = host_verdicts(measured, host).withColumnRenamed("host", name)
+    name, verdict = unused_name(measured, "host_"), unused_name(measured, "verdict_")
+    verdicts = host_verdicts(measured, host).select(F.col("host").alias(name), F.struct("*").alias(verdict))
     broken = F.lit(False)
     for rule, fails in HOST_RULES.items():
-        broken = broken | (F.expr(fails) & F.col(f"{rule}_offender"))
+        broken = broken | (F.expr(fails) & F.col(f"{verdict}.{rule}_offender"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     columns = [F.col(f"`{c}`") for c in measured.columns if c.lower() not in ("base_failed", "kept")]
     return measured.join(verdicts, F.col(f"`{host}`").eqNullSafe(F.col(name)), "left").select(
