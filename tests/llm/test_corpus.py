@@ -63,6 +63,22 @@ def test_links_are_those_of_all_pairs(docs, size, percent):
          [(r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)])
 
 
+@pytest.mark.parametrize("group", [repeats.GROUP_SUFFIXES, 20, 1])
+def test_repeated_spans_do_not_depend_on_the_size_of_groups(docs, group):
+    """Small groups give keys with many suffixes longer prefixes."""
+    rows = [r for r in made_up_texts() if r[0] is not None][:-2]
+    for length in (1, 3, 8, 35):
+        places = collections.defaultdict(list)
+        for n, text, *_ in rows:
+            w = WORD.findall(text or "")
+            for i in range(len(w) - length + 1):
+                places[tuple(w[i:i + length])].append((n, i))
+        want = {p for found in places.values() if len(found) > 1 for p in found}
+        table = docs.sparkSession.createDataFrame(rows, DOCS)
+        got = repeats.repeated_spans(table, "doc_id", length=length, group=group).collect()
+        assert {(r.row, i) for r in got for i in range(r.begin, r.end - length + 1)} == want
+
+
 def test_every_repeated_passage_goes(docs):
     rows = made_up_texts()
     words = [WORD.findall(r[1] or "") for r in rows]

@@ -32,8 +32,8 @@ def pack(bucket: np.ndarray, columns: Columns) -> pa.RecordBatch:
 
 
 def unpack(table: pa.Table, name: str, dtype) -> np.ndarray:
-    """All values of a packed column, in row order."""
-    return np.frombuffer(b"".join(table[name].to_pylist()), dtype=dtype)
+    """All values of a packed column, in row order; rows may lack it."""
+    return np.frombuffer(b"".join(table[name].drop_null().to_pylist()), dtype=dtype)
 
 
 def exchange(

@@ -1,24 +1,30 @@
 """Removal of long word sequences that occur more than once in a corpus.
 
-The repeats are the deep internal nodes of the corpus's suffix tree: a path of
-``length`` words with two or more leaves below it. The tree is never in one
-place. A suffix goes to the subtree of a variable-length prefix, the words from
-its start through the rarest-ordered key inside its first ``length`` words (the
-``KEY_WORDS`` words of lowest hash). Equal paths have equal prefixes and meet in
-one group; neighbouring suffixes of a text mostly share their key and travel
-together. A subtree holds its paths as fingerprints, so it needs a few bytes per
-suffix, and groups get smaller as there are more of them.
-
-A prefix that many texts share is combined before the exchange: of equal runs
-in a chunk only one sends its paths, the others are known repeats already.
+The repeats are the deep internal nodes of the corpus's suffix tree: nodes ``length``
+words below the root with two or more leaves. The tree is split by prefixes, and every
+subtree is built in one task:
+
+1. A suffix's prefix is as long as it needs to be to reach the end of its key, the
+   ``KEY_WORDS`` words of lowest hash among its first ``length`` words. Equal paths have
+   equal keys, and neighbouring suffixes mostly share theirs, so they travel together
+   with their words. A first pass counts the suffixes of every key. A key that stands in
+   one place only has no repeat below it, and its suffixes stay where they are.
+2. Subtrees are gathered into groups that fit into a task's memory; their number follows
+   the counts. A key with too many suffixes gets longer prefixes, of all ``length`` words:
+   each is a deep node by itself, and only its leaves are counted.
+
+Of equal runs of suffixes a task sends two, which is enough to find the repeat. The
+others are known to be repeated, so a passage in very many texts makes no large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,8 +34,22 @@ from vitalstat.llm.packed import bucket_count, exchange, pack, unpack
 from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
 KEY_WORDS = 8
-RUN_COLUMNS = {"prefix": np.uint64, "row": np.int64, "start": np.int32, "length": np.int32, "sent": np.int32}
-PATH_COLUMNS = {"path_low": np.uint32, "path_high": np.uint16}
+GROUP_SUFFIXES = 1 << 20
+#: What the first pass found passes on as two bitmaps of this many bits, whatever the size of
+#: the corpus. When many bits are set, more suffixes than needed travel, and none is missed.
+KEY_BITS = 1 << 27
+
+
+class Runs(NamedTuple):
+    """Neighbouring suffixes with the same key, of a chunk of texts."""
+
+    text: np.ndarray  # number of the text
+    start: np.ndarray  # word of the text at which the first suffix starts
+    place: np.ndarray  # the same word's place in the chunk
+    size: np.ndarray  # suffixes
+    key: np.ndarray
+    content: np.ndarray  # a hash of all the run's paths
+    repeats: np.ndarray  # whether one of its paths occurs again in the chunk
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,91 +61,190 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def suffix_runs(words: np.ndarray, offsets: np.ndarray, rows: np.ndarray, length: int, buckets: int) -> pa.RecordBatch | None:
-    """The suffixes of a chunk of texts that are at least ``length`` words long,
-    in runs of neighbours with the same prefix group, packed by bucket."""
-    key = min(KEY_WORDS, length)
+def suffix_runs(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[Runs, np.ndarray] | None:
+    """The suffixes of at least ``length`` words in runs, and a hash of each one's path."""
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
     if not counts.sum():
         return None
+    width = min(KEY_WORDS, length)
     text = np.repeat(np.arange(len(counts)), counts)
     start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = offsets[:-1][text] + start
-    paths = sequence_hashes(words, length)[at]
-    prefixes = _sliding_minimum(sequence_hashes(words, key), length - key + 1)[at]
-    heads = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]) | (text[1:] != text[:-1])))
-    sizes = np.diff(np.append(heads, len(text)))
-    prefix, row = prefixes[heads], rows[text[heads]]
-    _, first, group, copies = np.unique(
-        mix(np.add.reduceat(paths, heads) + prefix) + sizes.astype(np.uint64),
-        return_index=True, return_inverse=True, return_counts=True,
-    )
-    repeated = copies[group] > 1
-    sends = ~repeated
-    sends[first] = True
-    bucket = (np.where(sends, mix(prefix), mix(row.view(np.uint64))) % np.uint64(buckets)).astype(np.int32)
-    sent = np.where(sends, np.where(repeated, -sizes, sizes), 0)
-    runs = pack(bucket, {"prefix": prefix, "row": row, "start": start[heads].astype(np.int32),
-                         "length": sizes.astype(np.int32), "sent": sent.astype(np.int32)})
-    keep = np.repeat(sends, sizes)
-    paths = paths[keep]
-    packed = pack(np.repeat(bucket, sizes)[keep], {
-        "path_low": paths.astype(np.uint32), "path_high": (paths >> np.uint64(48)).astype(np.uint16)})
-    columns = {name: runs[name] for name in ["bucket", *RUN_COLUMNS]}
-    where = pa.array(np.searchsorted(np.asarray(packed["bucket"]), np.asarray(runs["bucket"])))
-    known = np.isin(np.asarray(runs["bucket"]), np.asarray(packed["bucket"]))
-    for name in PATH_COLUMNS:
-        taken = packed[name].take(pa.array(np.where(known, np.asarray(where), 0))) if len(packed) else None
-        columns[name] = pa.array([v if k else b"" for v, k in zip(taken.to_pylist(), known)], pa.binary())
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def deep_nodes(table: pa.Table, length: int) -> pa.Table:
-    """The word spans of one group's suffixes whose path has two or more leaves.
-
-    ``sent`` is the number of paths a run carries: negative where the run is known
-    to be repeated, 0 where an equal run carries them.
+    place = offsets[:-1][text] + start
+    paths = sequence_hashes(words, length)[place]
+    keys = _sliding_minimum(sequence_hashes(words, width), length - width + 1)[place]
+    heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
+    ordered = np.sort(paths)
+    repeated = np.isin(paths, ordered[1:][ordered[1:] == ordered[:-1]])
+    size = np.diff(np.append(heads, len(text)))
+    content = mix(np.add.reduceat(paths, heads) + keys[heads]) + size.astype(np.uint64)
+    return Runs(text[heads], start[heads], place[heads], size, keys[heads], content, np.logical_or.reduceat(repeated, heads)), paths
+
+
+def positions(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ... (count[0] numbers), then the same for first[1], and so on."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+class SentTwice:
+    """Tells which of a task's hashes were met twice before."""
+
+    def __init__(self):
+        self.sent = np.zeros(0, np.uint64)
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        before = np.searchsorted(self.sent, hashes, "right") - np.searchsorted(self.sent, hashes)
+        known = np.arange(len(hashes)) - np.searchsorted(hashes, hashes) + before >= 2
+        self.sent = np.sort(np.concatenate([self.sent, hashes[~known]]), kind="stable")
+        result = np.empty(len(known), bool)
+        result[order] = known
+        return result
+
+
+def key_bitmaps(texts: DataFrame, length: int, group: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Bitmaps of the keys that stand in several places and of those with more than ``group``
+    suffixes, by the keys' low bits; and how many suffixes the keys in several places have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, part in text_chunks(batch.column(0)):
+                found = suffix_runs(*word_hashes(part), length)
+                if found:
+                    runs = found[0]
+                    keys, own = np.unique(runs.key, return_inverse=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "key": keys.view(np.int64), "places": np.bincount(own, 1 + runs.repeats).astype(np.int64),
+                        "suffixes": np.bincount(own, runs.size).astype(np.int64)})
+
+    keys = texts.mapInArrow(count, "key long, places long, suffixes long").groupBy("key").agg(
+        F.sum("places").alias("places"), F.sum("suffixes").alias("suffixes")).where("places > 1")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    found = keys.groupBy(F.expr(f"(key & {KEY_BITS - 1}) div 64").alias("word")).agg(
+        F.bit_or(bit).alias("shared"), F.coalesce(F.bit_or(F.when(F.col("suffixes") > group, bit)), F.lit(0)).alias("crowded"),
+        F.sum("suffixes").alias("suffixes")).toArrow()  # at most KEY_BITS / 64 rows
+    shared, crowded = np.zeros((2, KEY_BITS // 64), np.int64)
+    shared[np.asarray(found["word"])], crowded[np.asarray(found["word"])] = np.asarray(found["shared"]), np.asarray(found["crowded"])
+    return shared, crowded, int(np.asarray(found["suffixes"]).sum())
+
+
+def has_bit(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = (keys & np.uint64(KEY_BITS - 1)).astype(np.int64)
+    return bitmap[place >> 6] >> (place & 63) & 1 == 1
+
+
+def deep_leaves(words: np.ndarray, suffix: np.ndarray, length: int) -> np.ndarray:
+    """The suffixes below nodes that are ``length`` words deep and have two or more leaves.
+
+    ``words`` are the numbers of all words of a group of subtrees; ``suffix`` marks where its
+    suffixes start. The nodes are named level by level: the node at twice the depth is a pair
+    of nodes, one after the other. Branches with a single leaf are cut on the way (-1).
+    """
+    node, depth, names = words.astype(np.int64), 1, 1 << 32
+    while depth < length:
+        step = min(depth, length - depth)
+        depth += step
+        first, second = node[:-step], node[step:]
+        inner = (first >= 0) & (second >= 0)
+        if depth == length:
+            inner &= suffix[:len(inner)]
+        inner = np.flatnonzero(inner)
+        pairs = first[inner].astype(np.uint64) * np.uint64(names) + second[inner].astype(np.uint64)
+        _, name, leaves = np.unique(pairs, return_inverse=True, return_counts=True)
+        node = np.full(len(first), -1)
+        node[inner] = np.where(leaves[name] > 1, name, -1)
+        names = len(leaves) + 1
+    if length == 1:
+        _, name, leaves = np.unique(node[suffix], return_inverse=True, return_counts=True)
+        return np.flatnonzero(suffix)[leaves[name] > 1]
+    return np.flatnonzero(node >= 0)
+
+
+def repeated_in_group(table: pa.Table, length: int) -> pa.Table:
+    """The word spans of one group's suffixes that are repeated.
+
+    Rows with ``words`` hold runs of suffixes for the subtrees, rows with ``path`` hold suffixes
+    whose prefix is the whole path, and the others hold runs that are known to be repeated.
     """
-    runs = {name: unpack(table, name, dtype) for name, dtype in RUN_COLUMNS.items()}
-    carried = np.abs(runs["sent"])
-    owner = np.repeat(np.arange(len(carried)), carried)
-    paths = unpack(table, "path_high", np.uint16).astype(np.uint64) << np.uint64(32) | unpack(table, "path_low", np.uint32)
-    _, node, leaves = np.unique(mix(runs["prefix"])[owner] ^ mix(paths), return_inverse=True, return_counts=True)
-    deep = np.flatnonzero((leaves[node] > 1) & (runs["sent"][owner] > 0))
-    at = deep - (np.cumsum(carried) - carried)[owner[deep]]
-    fresh = np.append(True, (np.diff(deep) > 1) | (np.diff(owner[deep]) > 0))[:len(deep)]
-    heads = np.flatnonzero(fresh)
-    tails = np.append(heads[1:], len(deep)) - 1 if len(heads) else heads
-    known = np.flatnonzero(runs["sent"] <= 0)
-    begin = runs["start"][owner[deep[heads]]] + at[heads] if len(heads) else np.zeros(0, np.int64)
-    end = runs["start"][owner[deep[heads]]] + at[tails] + length if len(heads) else np.zeros(0, np.int64)
-    return pa.table({
-        "row": np.concatenate([runs["row"][owner[deep[heads]]], runs["row"][known]]).astype(np.int64),
-        "begin": np.concatenate([begin, runs["start"][known]]).astype(np.int32),
-        "end": np.concatenate([end, runs["start"][known] + runs["length"][known] + length - 1]).astype(np.int32),
-    })
-
-
-def repeated_spans(docs: DataFrame, key: str, text: str = "text", length: int = 35) -> DataFrame:
+    def spans(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return unpack(rows, "row", np.int64), unpack(rows, "start", np.int32), unpack(rows, "size", np.int32)
+
+    with_words, with_path = pc.is_valid(table["words"]), pc.is_valid(table["path"])
+    found = [spans(table.filter(pc.invert(pc.or_(with_words, with_path))))]
+    row, start, size = spans(table.filter(with_path))
+    _, node, leaves = np.unique(unpack(table, "path", np.uint64), return_inverse=True, return_counts=True)
+    found.append(tuple(x[leaves[node] > 1] for x in (row, start, size)))
+    row, start, size = spans(table.filter(with_words))
+    if len(row):
+        words = unpack(table, "words", np.uint32)
+        first = np.cumsum(size + length - 1) - size - length + 1
+        suffix = np.zeros(len(words), bool)
+        suffix[positions(first, size)] = True
+        leaf = deep_leaves(words, suffix, length)
+        run = np.searchsorted(first, leaf, "right") - 1
+        heads = np.flatnonzero(np.append(True, (np.diff(leaf) > 1) | (np.diff(run) > 0))[:len(leaf)])
+        run, begin = run[heads], leaf[heads]
+        found.append((row[run], start[run] + begin - first[run], np.diff(np.append(heads, len(leaf)))))
+    row, start, size = map(np.concatenate, zip(*found))
+    return pa.table({"row": row, "begin": start.astype(np.int32), "end": (start + size + length - 1).astype(np.int32)})
+
+
+def repeated_spans(docs: DataFrame, key: str, text: str = "text", length: int = 35, group: int = GROUP_SUFFIXES) -> DataFrame:
     """(row, begin, end): word spans of texts made of sequences of ``length`` words
     that start at more than one place in the corpus.
 
     ``key`` is a long column that identifies a row's text; spans of one row may
-    touch or overlap. Null, empty and shorter texts have none.
+    touch or overlap. Null, empty and shorter texts have none. ``group`` is the number of
+    suffixes whose subtrees one task builds at a time.
     """
-    buckets = bucket_count(docs)
+    shared, crowded, suffixes = key_bitmaps(docs.select(F.col(f"`{text}`")), length, group)
+    bitmaps = docs.sparkSession.sparkContext.broadcast((shared, crowded))
+    buckets = max(bucket_count(docs), suffixes // group + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent_runs, sent_paths = SentTwice(), SentTwice()
         for batch in batches:
             rows = np.asarray(batch.column(0))
             for first, last, texts in text_chunks(batch.column(1)):
-                packed = suffix_runs(*word_hashes(texts), rows[first:last], length, buckets)
-                if packed is not None:
-                    yield packed
+                words, offsets = word_hashes(texts)
+                found = suffix_runs(words, offsets, length)
+                if found:
+                    yield from packed(words, *found, rows[first:last], sent_runs, sent_paths)
+
+    def packed(words: np.ndarray, runs: Runs, paths: np.ndarray, rows: np.ndarray, sent_runs: SentTwice, sent_paths: SentTwice):
+        shared, crowded = (has_bit(bitmap, runs.key) for bitmap in bitmaps.value)
+        known = np.zeros(len(shared), bool)
+        known[shared] = sent_runs.known(runs.content[shared])
+        run = np.flatnonzero(shared & ~crowded & ~known)
+        width = runs.size[run] + length - 1
+        bucket = bucket_of(runs.key[run])
+        yield from send_rows(bucket, rows[runs.text[run]], runs.start[run], runs.size[run], words=pack(
+            np.repeat(bucket, width), {"words": words[positions(runs.place[run], width)].astype(np.uint32)}))
+        run = np.flatnonzero(known)
+        row = rows[runs.text[run]]
+        yield from send_rows(bucket_of(row.view(np.uint64)), row, runs.start[run], runs.size[run])
+        run = np.flatnonzero(shared & crowded & ~known)
+        size = runs.size[run]
+        path = paths[positions((np.cumsum(runs.size) - runs.size)[run], size)]
+        row, start = np.repeat(rows[runs.text[run]], size), positions(runs.start[run], size)
+        known = sent_paths.known(path)
+        bucket = bucket_of(path[~known])
+        yield from send_rows(bucket, row[~known], start[~known], np.ones(len(bucket)), path=pack(bucket, {"path": path[~known]}))
+        yield from send_rows(bucket_of(row[known].view(np.uint64)), row[known], start[known], np.ones(known.sum()))
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return (mix(hashes) % np.uint64(buckets)).astype(np.int32)
+
+    def send_rows(bucket: np.ndarray, row: np.ndarray, start: np.ndarray, size: np.ndarray, **content: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if len(bucket):
+            runs = pack(bucket, {"row": row, "start": start.astype(np.int32), "size": size.astype(np.int32)})
+            nothing = pa.nulls(len(runs), pa.binary())
+            yield pa.RecordBatch.from_pydict({c: runs[c] for c in ("bucket", "row", "start", "size")} | {
+                c: content[c][c] if c in content else nothing for c in ("words", "path")})
 
     return exchange(
-        docs.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`")), send, [*RUN_COLUMNS, *PATH_COLUMNS],
-        lambda table: deep_nodes(table, length), "row long, begin int, end int",
+        docs.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`")), send, ["row", "start", "size", "words", "path"],
+        lambda table: repeated_in_group(table, length), "row long, begin int, end int",
     )
 
 
