@@ -9,6 +9,8 @@ by a grouped aggregation before they meet a per-country table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,65 +22,44 @@ from vitalstat.operators.indicators import (
     HOSPITAL_BEDS,
     HOSPITAL_DENSITY,
 )
-from vitalstat.operators.names import most_common, name_counts
+from vitalstat.operators.names import most_common_each
 
 ANALYSIS_YEARS = (2020, 2024)
 
 
-def _codes(df: DataFrame, column: str = "country_code") -> DataFrame:
-    return df.select(F.col(column).alias("country_code")).filter(is_three_capitals("country_code")).distinct()
-
-
 def country_dimension(valid_daily: DataFrame, health: DataFrame, gdp: DataFrame, metadata: DataFrame) -> DataFrame:
     """One row per three-capital code found in any source, with a name chosen
     by source priority (daily, health, metadata, economy feed), the most
     common continent and health region, metadata attributes and presence
-    flags per source."""
-    meta = metadata.select(
-        normalize_code("country_code").alias("country_code"),
-        "table_name", "region", "income_group",
-    ).filter(is_three_capitals("country_code"))
-    daily_codes = _codes(valid_daily).withColumn("in_daily", F.lit(True))
-    gdp_codes = _codes(gdp).withColumn("in_gdp", F.lit(True))
-    health_codes = _codes(health).withColumn("in_health", F.lit(True))
-    all_codes = (
-        daily_codes.select("country_code").unionByName(gdp_codes.select("country_code"))
-        .unionByName(health_codes.select("country_code")).unionByName(meta.select("country_code"))
-        .distinct()
-    )
-    daily_name = most_common(
-        name_counts(valid_daily).withColumn("__n", nfc("country_name")), "country_code", "__n"
-    ).withColumnRenamed("__n", "__daily_name")
-    health_name = most_common(
-        name_counts(health.filter(is_three_capitals("country_code"))).withColumn("__n", nfc("country_name")),
-        "country_code", "__n",
-    ).withColumnRenamed("__n", "__health_name")
-    gdp_name = (
-        gdp.filter((F.col("indicator_code") == GDP_CURRENT) & is_three_capitals("country_code"))
-        .transform(lambda df: most_common(name_counts(df), "country_code", "country_name"))
-        .withColumnRenamed("country_name", "__gdp_name")
-    )
-    continent = most_common(
-        valid_daily.filter(F.col("continent").isNotNull()).groupBy("country_code", "continent").agg(
-            F.count(F.lit(1)).alias("rows")
-        ),
-        "country_code", "continent",
-    )
-    region = most_common(
-        health.filter(F.col("parent_location_code").isNotNull() & is_three_capitals("country_code"))
-        .groupBy("country_code", "parent_location_code").agg(F.count(F.lit(1)).alias("rows")),
-        "country_code", "parent_location_code",
-    ).withColumnRenamed("parent_location_code", "health_region_code")
-    joined = all_codes
-    for part in [daily_name, health_name, gdp_name, continent, region, meta, daily_codes, gdp_codes, health_codes]:
-        joined = joined.join(part, "country_code", "left")
-    return joined.select(
-        "country_code",
-        F.coalesce("__daily_name", "__health_name", "table_name", "__gdp_name").alias("country_name"),
-        "continent", "health_region_code", "region", "income_group",
-        F.coalesce("in_daily", F.lit(False)).alias("in_daily"),
-        F.coalesce("in_gdp", F.lit(False)).alias("in_gdp"),
-        F.coalesce("in_health", F.lit(False)).alias("in_health"),
+    flags per source.
+
+    Every source is read once and reduced to a row per code; the rows of all
+    sources are then merged by code. Of metadata rows whose codes differ only
+    in case or spaces, the greatest counts."""
+
+    def counted(df: DataFrame, *columns: Column) -> DataFrame:
+        return df.filter(is_three_capitals("country_code")).groupBy("country_code", *columns).agg(F.count(F.lit(1)).alias("rows"))
+
+    def composed(df: DataFrame) -> DataFrame:
+        return df.withColumn("country_name", nfc("country_name"))
+
+    economy_name = F.when(F.col("indicator_code") == GDP_CURRENT, F.col("country_name")).alias("economy_name")
+    code = "country_code"
+    sources = [
+        most_common_each(composed(counted(valid_daily, F.col("country_name"), F.col("continent"))), code, ["country_name", "continent"])
+        .select(code, F.col("country_name").alias("daily_name"), "continent", F.lit(True).alias("in_daily")),
+        most_common_each(composed(counted(health, F.col("country_name"), F.col("parent_location_code"))), code, ["country_name", "parent_location_code"])
+        .select(code, F.col("country_name").alias("health_name"), F.col("parent_location_code").alias("health_region_code"), F.lit(True).alias("in_health")),
+        most_common_each(counted(gdp, economy_name), code, ["economy_name"]).withColumn("in_gdp", F.lit(True)),
+        metadata.select(normalize_code(code).alias(code), F.struct("table_name", "region", "income_group").alias("meta")).filter(is_three_capitals(code)),
+    ]
+    merged = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sources)
+    merged = merged.groupBy(code).agg(*[F.max(c).alias(c) for c in merged.columns if c != code])
+    return merged.select(
+        code,
+        F.coalesce("daily_name", "health_name", "meta.table_name", "economy_name").alias("country_name"),
+        "continent", "health_region_code", "meta.region", "meta.income_group",
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("in_daily", "in_gdp", "in_health")],
     )
 
 
