@@ -96,3 +96,38 @@ def test_quality_rule_sets_are_complete(spark, data_root):
         "code_format", "unknown_code", "duplicate_key", "missing_marker", "value_unparsed", "value_not_positive"}
     health = analysis.health_quality_rules(spark, tables).collect()
     assert len(health) == 7 and len({r["total_rows"] for r in health}) == 1
+
+
+def test_economy_rules_count_rows_and_cells(spark):
+    feed = gdp_rows(spark, [
+        ("abc ", "I", {"y1990": "1,000.5", "y1991": " .. ", "y1992": "x"}, "/g/a.csv", T1),
+        ("ABC", "I", {"y1990": "0", "y1991": "-1", "y1992": "NaN"}, "/g/a.csv", T1),   # same code and indicator again
+        ("ABC", "I", {}, "/g/b.csv", T2),                                              # another file: no repetition
+        ("DEF", "I", {"y1990": "Infinity"}, "/g/a.csv", T1),                           # not in the metadata
+        ("ZZ_WLD", "I", {"y1990": "5"}, "/g/a.csv", T1),
+        ("A1", "I", {}, "/g/a.csv", T1),
+    ])
+    metadata = spark.createDataFrame([(" abc",), ("XYZ",)], "country_code string")
+    got = {r["rule"]: (r["unit"], r["failures"], r["checked"]) for r in ind.gdp_quality_rules(feed, metadata).collect()}
+    cells = 6 * len(ind.YEAR_COLUMNS)
+    assert got == {
+        "code_format": ("row", 1, 6), "unknown_code": ("row", 1, 6), "duplicate_key": ("row", 2, 6),
+        "missing_marker": ("cell", 1, cells), "value_unparsed": ("cell", 1, cells), "value_not_positive": ("cell", 4, cells),
+    }
+
+
+def test_health_rules_count_rows(spark):
+    rows = typed_health(spark, [
+        ("HF_X", "ABC", 2010, None, 0.0, T1, T1, "a", True),
+        ("HF_X", "ABC", 2010, None, 1.0, T1, T1, "a", None),       # same key in the same file
+        ("HF_X", "ABC", 2010, None, 1.0, T1, T1, "b", False),      # the same key in another file
+        ("HF_X", "ABC", None, "Public", None, T1, T1, "a", True),
+        ("HF_X", "EUR1", 2010, None, -2.0, T1, T1, "a", True),
+        (ind.MEDICINE_AVAILABILITY, "ABC", 2010, None, 100.5, T1, T1, "a", True),
+        (ind.MEDICINE_AVAILABILITY, "ABC", 2011, None, 100.0, T1, T1, "a", True),
+        ("HF_X", "DEF", 2010, None, 100.5, T1, T1, "a", True),
+    ])
+    got = {r["rule"]: (r["failed_rows"], r["total_rows"]) for r in ind.health_quality_rules(rows).collect()}
+    assert got == {rule: (n, 8) for rule, n in {
+        "required_value": 1, "year_unparsed": 1, "flag_unparsed": 1, "code_format": 1,
+        "negative_value": 1, "percent_above_100": 1, "duplicate_key": 2}.items()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalstat.operators import daily as d
 from vitalstat.operators import snapshots as snap
+from vitalstat.plans import daily
 
 T1 = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2021, 2, 1, tzinfo=dt.timezone.utc)
@@ -121,3 +122,19 @@ def test_quarantine_reasons_in_rule_order(spark):
         ("required_country_code", "required_observation_date", "type_mismatch", "range_population", "range_measure"),
     ]
     assert quarantined.filter(F.size("reasons") == 0).count() == 0
+
+
+def test_daily_rules_count_every_failure(spark, scratch_dir):
+    feed_rows(spark, [
+        ("ABC", "2021-01-01", "10", "1.0", "0.0", "5.0", "/f/a.csv", T1),
+        ("abc", "2021-01-01", "10", "1.0", "0.0", "5.0", "/f/b.csv", T2),    # the same country and day again
+        (None, "2021-01-01", "0", "1.0", "0.0", "5.0", "/f/a.csv", T1),      # no code, no people
+        ("ZZ_W", None, "10", "1.0", "0.0", "5.0", "/f/a.csv", T1),
+        ("ABC", "2021-02-30", "10", "1.0", "0.0", "-5.0", "/f/a.csv", T1),   # impossible day, negative total
+        ("DEF", "2021-01-02", "10", "NaN", "many", "5.0", "/f/a.csv", T1),   # after its file; two unusable values
+        ("DEF", "2020-12-31", None, "-1.0", None, None, "/f/a.csv", T1),     # nothing wrong
+    ]).write.parquet(f"{scratch_dir}/daily_country_feed.parquet")
+    got = {r["rule"]: (r["failed_rows"], r["total_rows"]) for r in daily.quality_rules(spark, scratch_dir).collect()}
+    assert got == {rule: (n, 7) for rule, n in {
+        "required_country_code": 1, "required_observation_date": 2, "code_format": 1, "type_mismatch": 2,
+        "range_population": 1, "range_measure": 2, "future_date": 1, "duplicate_key": 2}.items()}
