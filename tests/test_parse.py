@@ -25,14 +25,14 @@ def test_whole_numbers(spark, text, want):
 
 @pytest.mark.parametrize("text, want", [
     ("1.5", 1.5), ("-1.5", -1.5), ("1e3", 1000.0), (".5", 0.5), ("5.", 5.0), ("1,5", None), ("", None),
-    ("1d", None), ("inf", None), ("n/a", None), ("Infinity", math.inf), ("-infinity", -math.inf),
-    ("INFINITY", math.inf), (" 2.25 ", 2.25), (None, None),
+    ("1d", None), ("0x1p3", None), ("n/a", None), ("Infinity", math.inf), ("-infinity", -math.inf),
+    ("INFINITY", math.inf), ("inf", math.inf), ("-Inf", -math.inf), ("+INF ", math.inf), ("infinit", None), ("1e400", math.inf), (" 2.25 ", 2.25), (None, None),
 ])
 def test_decimals(spark, text, want):
     assert one(spark, p.parse_double, text) == want
 
 
-@pytest.mark.parametrize("text", ["NaN", "nan", "NAN"])
+@pytest.mark.parametrize("text", ["NaN", "nan", "NAN", "-NaN", "+nan", " -nan "])
 def test_nan_is_a_value(spark, text):
     assert math.isnan(one(spark, p.parse_double, text))
 

@@ -5,7 +5,7 @@ code generation and is pushed through projections by the optimizer. A rule
 never raises on bad input: text that does not follow the rule gives null.
 
 The rules are strict on purpose. Spark's own casts accept a few extra forms
-(``'1d'`` or ``'inf'`` as a double, a sign and up to seven digits in a year),
+(``'1d'`` or ``'0x1p3'`` as a double, a sign and up to seven digits in a year),
 so each rule first checks the text's shape with a regular expression and only
 then casts.
 """
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 # every value first.
 DATE_SHAPE = r"(?s)\A\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?\s*\z"
 WHOLE_NUMBER_SHAPE = r"\A\s*[+-]?[0-9]+\s*\z"
-# A decimal or exponent number with an optional sign, ``NaN``, or
-# ``Infinity`` with an optional sign; letters in any case.
-NUMBER_SHAPE = r"(?i)\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?infinity|nan)\s*\z"
+# A decimal or exponent number, ``Inf``, ``Infinity`` or ``NaN``, each with an
+# optional sign; letters in any case.
+NUMBER_SHAPE = r"(?i)\A\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?|nan)\s*\z"
 THREE_CAPITALS_SHAPE = r"\A[A-Z]{3}\z"
 
 # Leading and trailing white space (space, tab, line breaks, form feed).
@@ -68,14 +68,14 @@ def parse_bigint(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """Decimal or exponent text as a double, plus ``NaN`` and ``Infinity`` in
-    any case. Comma decimals (``'1,5'``), ``'inf'`` and type suffixes give null.
+    """Decimal or exponent text as a double, plus ``NaN``, ``Inf`` and
+    ``Infinity`` in any case, each with an optional sign. Comma decimals
+    (``'1,5'``) and type suffixes give null.
 
-    One anchored match and one cast per value keep the generated code small,
-    so a projection parsing many columns stays within the JIT's method limit.
+    Of texts with an accepted shape, the cast refuses only a NaN with a sign.
     """
     text = as_column(c)
-    return F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_SHAPE), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
 
 
 def parse_int(c: Column | str) -> Column:

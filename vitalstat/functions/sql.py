@@ -16,8 +16,8 @@ def sql_double(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
         f"THEN try_cast({t} AS DOUBLE) "
-        f"WHEN lower({t}) = 'nan' THEN 'NaN'::DOUBLE "
-        f"WHEN regexp_full_match(lower({t}), '[+-]?infinity') THEN "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN 'NaN'::DOUBLE "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?inf(inity)?') THEN "
         f"CASE WHEN starts_with({t}, '-') THEN '-Infinity'::DOUBLE ELSE 'Infinity'::DOUBLE END END"
     )
 
