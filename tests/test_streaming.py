@@ -13,7 +13,7 @@ import pytest
 
 from vitalstat.operators.daily import FEED_COLUMNS
 from vitalstat.plans.refresh import land_and_refresh
-from vitalstat.streaming import ingest
+from vitalstat.streaming import ingest, stateful
 from vitalstat.streaming.lakehouse import Lakehouse, attach
 
 
@@ -239,3 +239,21 @@ def test_raw_header_names_with_spaces(spark, lake, scratch_dir):
     table = lake.read(spark, "bronze", "hospital_beds_raw")
     assert table.columns == ["IndicatorCode", "Location type", "Period"]
     assert table.first()["Location type"] == "Country"
+
+
+def test_daily_merge_stores_each_file_once_and_apart(spark, lake):
+    columns = [*FEED_COLUMNS, "source_file", "file_modified_at"]
+    rows = [dict.fromkeys(FEED_COLUMNS) | {"code": "AAA", "date": f"2021-01-0{day}", "new_cases": cases, "source_file": f"/f/{file}.csv",
+                                           "file_modified_at": datetime.datetime(2021, 2, file)}
+            for file, day, cases in [(1, 1, "1"), (1, 1, "2"), (1, 2, "3"), (2, 1, "-4"), (3, 2, "5")]]
+    kinds = ", ".join([*(f"{c} string" for c in columns[:-1]), "file_modified_at timestamp"])
+    feed = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], kinds)
+    days = []
+    for files in (["/f/3.csv"], ["/f/1.csv", "/f/2.csv"], ["/f/3.csv"]):
+        days.append(stateful.merge_daily_files(spark, lake, feed, files))
+        stored = stateful.publish_merged_days(spark, lake)
+    assert days == [["/f/3.csv"], ["/f/1.csv", "/f/2.csv"], []]
+    assert len(os.listdir(f"{lake.data_path('silver', 'daily_dedup', 'merged')}/rows")) == 3
+    got = stored.select("observation_date", "new_cases", "has_negative_case_correction", "source_file", "row_count")
+    assert sorted(map(tuple, got.collect())) == [
+        (datetime.date(2021, 1, 1), -4.0, True, "/f/2.csv", 3), (datetime.date(2021, 1, 2), 5.0, False, "/f/3.csv", 2)]
