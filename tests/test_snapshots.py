@@ -138,3 +138,10 @@ def test_daily_rules_count_every_failure(spark, scratch_dir):
     assert got == {rule: (n, 7) for rule, n in {
         "required_country_code": 1, "required_observation_date": 2, "code_format": 1, "type_mismatch": 2,
         "range_population": 1, "range_measure": 2, "future_date": 1, "duplicate_key": 2}.items()}
+
+
+def test_exact_duplicates_shuffle_no_texts(spark):
+    feed = feed_rows(spark, [("ABC", "2021-01-01", "1", "1", "1", "1", "/f/a.csv", T1)])
+    plan = snap.exact_duplicate_rows(feed)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("new_cases" in line for line in dealt)

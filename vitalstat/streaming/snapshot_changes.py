@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstat.functions.parse import normalize_code, parse_date
-from vitalstat.operators.daily import FEED_COLUMNS, LINEAGE_COLUMNS, raw
+from vitalstat.operators.daily import FEED_COLUMNS, LINEAGE_COLUMNS, line_digest, raw
 from vitalstat.streaming.lakehouse import Lakehouse
 
 CHANGES = "daily_changes"
@@ -30,20 +30,14 @@ def _key() -> list[Column]:
     return [normalize_code(raw("code")).alias("country_code"), parse_date(raw("date")).alias("observation_date")]
 
 
-def _line_digest() -> Column:
-    """SHA-256 of all 24 texts of a line; lengths keep neighbouring texts and nulls apart."""
-    texts = [F.coalesce(F.concat(F.octet_length(raw(c)).cast("string"), F.lit(":"), raw(c)), F.lit("-")) for c in FEED_COLUMNS]
-    return F.sha2(F.concat(*texts), 256)
-
-
 def key_versions(feed: DataFrame) -> DataFrame:
     """Per file, country and day, ``key_version``: equal for equal sets of different lines.
 
     Digests are combined in any order, so lines are folded before the shuffle and no
     set is gathered, however many lines share a key."""
     digest = F.col("digest")
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
-    lines = feed.select(*LINEAGE_COLUMNS, *_key(), _line_digest().alias("digest")).distinct()
+    halves = [F.conv(F.substring(F.hex(digest), start, 15), 16, 10).cast("bigint") for start in (1, 16)]
+    lines = feed.select(*LINEAGE_COLUMNS, *_key(), F.unhex(line_digest()).alias("digest")).distinct()
     return lines.groupBy(*LINEAGE_COLUMNS, "country_code", "observation_date").agg(
         F.concat_ws(":", F.count(F.lit(1)), *[F.bit_xor(half) for half in halves]).alias("key_version"))
 
