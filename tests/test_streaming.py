@@ -257,3 +257,11 @@ def test_daily_merge_stores_each_file_once_and_apart(spark, lake):
     got = stored.select("observation_date", "new_cases", "has_negative_case_correction", "source_file", "row_count")
     assert sorted(map(tuple, got.collect())) == [
         (datetime.date(2021, 1, 1), -4.0, True, "/f/2.csv", 3), (datetime.date(2021, 1, 2), 5.0, False, "/f/3.csv", 2)]
+
+
+def test_streamed_tables_are_compressed_well(spark, lake, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    write(folder, "a.csv", [HEADER, daily_line("AAA", "2021-01-01")])
+    ingest.refresh(spark, lake, {ingest.DAILY_RAW: folder})
+    for layer, table in (("bronze", "daily_raw"), ("silver", "daily")):
+        assert all(path.endswith(".zstd.parquet") for path in lake.read(spark, layer, table).inputFiles())
