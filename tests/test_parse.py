@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,10 @@ def test_utc_date_ignores_session_zone(spark):
     ts = dt.datetime(2021, 3, 4, 23, 30, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(ts,)], "ts timestamp")
     assert df.select(p.utc_date("ts").alias("d")).first()["d"] == dt.date(2021, 3, 4)
+
+
+def test_long_digits_before_a_letter_are_refused_at_once(spark):
+    texts = spark.createDataFrame([("7" * 400_000 + "x",)], "t string")
+    start = time.monotonic()
+    assert texts.select(p.parse_double(F.col("t")).alias("v")).first()["v"] is None
+    assert time.monotonic() - start < 20
