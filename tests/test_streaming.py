@@ -10,6 +10,7 @@ import uuid
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitalstat.operators.daily import FEED_COLUMNS
 from vitalstat.plans.refresh import land_and_refresh
@@ -265,3 +266,26 @@ def test_streamed_tables_are_compressed_well(spark, lake, scratch_dir):
     ingest.refresh(spark, lake, {ingest.DAILY_RAW: folder})
     for layer, table in (("bronze", "daily_raw"), ("silver", "daily")):
         assert all(path.endswith(".zstd.parquet") for path in lake.read(spark, layer, table).inputFiles())
+
+
+def test_quarantine_split_cleans_each_row_once(spark, lake, scratch_dir, monkeypatch):
+    cleaned = spark.sparkContext.accumulator(0)
+    check = stateful.rows_with_reasons
+
+    def counted(rows):
+        @F.udf("boolean")
+        def seen(code):
+            cleaned.add(1)
+            return True
+
+        return check(rows).where(seen("country_code"))
+
+    monkeypatch.setattr(stateful, "rows_with_reasons", counted)
+    folder = f"{scratch_dir}/in/daily"
+    write(folder, "a.csv", [",".join(FEED_COLUMNS), daily_line("ABC", "2021-01-01"), daily_line("abcd", "2021-01-02"), daily_line("ABC", "")])
+    rows = ingest.bronze_stream(spark, ingest.DAILY_RAW, folder, list(ingest.DAILY_RAW.columns), source_root=f"{scratch_dir}/in")
+    ingest.await_all([stateful.start_quarantine_split(spark, lake, rows)])
+    assert stateful.read_split(spark, lake, "daily_accepted").count() == 1
+    reasons = [r["reasons"] for r in stateful.read_split(spark, lake, "daily_quarantine").orderBy("observation_date").collect()]
+    assert reasons == [["required_observation_date"], ["code_format"]]
+    assert cleaned.value == 3
