@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.operators import analysis, indicators, series, snapshots
-from vitalstat.operators.daily import clean_daily, keep_parsed_dates, keep_three_capital_codes, valid_daily_rows
+from vitalstat.operators.daily import clean_whole_rows, keep_parsed_dates, keep_three_capital_codes, valid_daily_rows
 from vitalstat.streaming.lakehouse import Lakehouse, point_table
 
 INPUTS_PROPERTY = "vitalstat.inputs"
@@ -45,7 +45,7 @@ class StoredTable:
 def _latest_snapshot(feeds: Feeds, read: Callable[[str], DataFrame]) -> DataFrame:
     files = snapshots.numbered_files(feeds.daily)
     latest = files.orderBy(F.desc("version")).limit(1).withColumn("is_latest", F.lit(True))
-    return clean_daily(snapshots.latest_snapshot_rows(feeds.daily, latest))
+    return clean_whole_rows(snapshots.latest_snapshot_rows(feeds.daily, latest))
 
 
 def _country(feeds: Feeds, read: Callable[[str], DataFrame]) -> DataFrame:
@@ -54,10 +54,10 @@ def _country(feeds: Feeds, read: Callable[[str], DataFrame]) -> DataFrame:
 
 
 TABLES = (
-    StoredTable("silver", "daily", ("daily",), lambda feeds, read: clean_daily(feeds.daily),
+    StoredTable("silver", "daily", ("daily",), lambda feeds, read: clean_whole_rows(feeds.daily),
                 "Cleaned daily country-level time series; one row per raw row, corrections flagged"),
     StoredTable("silver", "daily_current", ("daily",),
-                lambda feeds, read: snapshots.resolve_duplicates(valid_daily_rows(feeds.daily)),
+                lambda feeds, read: snapshots.resolve_duplicates(valid_daily_rows(feeds.daily, clean_whole_rows)),
                 "One cleaned row per country and day, from the newest file that holds it"),
     StoredTable("silver", "daily_latest_snapshot", ("daily",), _latest_snapshot,
                 "Cleaned rows of the newest daily snapshot file"),
