@@ -10,7 +10,7 @@ import pytest
 
 tokenizers = pytest.importorskip("tokenizers")
 
-from vitalstat.llm import lengths
+from vitalstat.llm import lengths, packing
 
 FIELDS = "doc_id long, text string, offset string, length string, source string"
 
@@ -49,3 +49,15 @@ def test_no_documents_and_wrong_length(spark):
     assert lengths.split_by_length(nothing, tokenizer_file()).collect() == []
     with pytest.raises(ValueError, match="power of two"):
         lengths.split_by_length(nothing, tokenizer_file(), longest=1000)
+
+
+def test_word_ids_are_kept_and_equal_the_tokenizers():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    ids_of = packing.word_ids(definition)
+    assert packing.word_ids(definition) is ids_of
+    words = {w.encode() for w in ["Plain", "plain,", "Où?!", "don't", "it's.", "a<b", "<", "x'", "...", "ÿ)", "×", "3.5", "日本", "end^_`"]}
+    ids_of.learn(words)
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file())
+    for word in words:
+        assert np.frombuffer(ids_of[word], "<u4").tolist() == tokenizer.encode(word.decode(), add_special_tokens=False).ids

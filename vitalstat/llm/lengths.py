@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
-from tokenizers import Tokenizer
 
-from vitalstat.llm.packing import DOCUMENT_END, TEXTS_AT_ONCE, WordIds
+from vitalstat.llm.packing import DOCUMENT_END, TEXTS_AT_ONCE, word_ids
 from vitalstat.llm.ranking import numbered
 from vitalstat.llm.storage import stored
 
@@ -42,13 +41,10 @@ def binary_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", long
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
-    tokenizers = {}
 
     @F.arrow_udf(ArrayType(PIECE))
     def pieces(texts: pa.Array) -> pa.Array:
-        if "ids" not in tokenizers:
-            tokenizers["ids"] = WordIds(Tokenizer.from_str(definition))
-        ids_of = tokenizers["ids"]
+        ids_of = word_ids(definition)
         counts, rows = [0], []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]

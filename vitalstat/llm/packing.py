@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,9 @@ class WordIds(dict):
     many at a time: their ids are told apart by the tokens that end a word.
     """
 
-    # Letters, then ASCII punctuation but for "'" and "<", which begin tokens with letters.
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+    LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    # ASCII punctuation but for "'" and "<", which begin tokens with letters.
+    MARKS = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -72,19 +74,33 @@ class WordIds(dict):
         punctuation after them, which the tokenizer splits off and encodes by itself."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [(word, plain[1].lower(), plain[2].encode()) for word in words
-               if word not in self and (plain := self.PLAIN.fullmatch(word.decode()))]
-        letters = list({text for _, text, _ in new})
-        known: dict[str, bytes] = {}
-        for first in range(0, len(letters), 1000):
-            part = letters[first:first + 1000]
-            [encoded] = self.for_letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)
+        new = list(words.difference(self))
+        stems = [word.rstrip(self.MARKS) for word in new]
+        letters = [stem.lower() if stem.isalpha() else self.lowered(stem) for stem in stems]
+        distinct = list(set(letters) - {b""})
+        known: dict[bytes, bytes] = {}
+        for first in range(0, len(distinct), 1000):
+            part = distinct[first:first + 1000]
+            [encoded] = self.for_letters.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4")
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             data = ids.tobytes()
             known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
-        for word, text, marks in new:
-            self[word] = known[text] + self[marks] if marks else known[text]
+        for word, stem, text in zip(new, stems, letters):
+            if text:
+                self[word] = known[text] if len(stem) == len(word) else known[text] + self[word[len(stem):]]
+
+    def lowered(self, stem: bytes) -> bytes:
+        """The lower-case form of a word of plain letters, some not ASCII; else nothing."""
+        text = stem.decode()
+        return text.lower().encode() if self.LETTERS.fullmatch(text) else b""
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The ``WordIds`` of a tokenizer's JSON text. A process keeps the last one, so its next
+    tasks need not build the tokenizer or learn frequent words again."""
+    return WordIds(Tokenizer.from_str(definition))
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -95,13 +111,10 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ca
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
-    tokenizers = {}
 
     @F.arrow_udf(ArrayType(PIECE))
     def pieces(texts: pa.Array) -> pa.Array:
-        if "ids" not in tokenizers:
-            tokenizers["ids"] = WordIds(Tokenizer.from_str(definition))
-        ids_of = tokenizers["ids"]
+        ids_of = word_ids(definition)
         counts, rows = [0], []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
