@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -61,3 +62,13 @@ def test_word_ids_are_kept_and_equal_the_tokenizers():
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file())
     for word in words:
         assert np.frombuffer(ids_of[word], "<u4").tolist() == tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+
+def test_idle_processes_keep_no_words(spark):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.createDataFrame([("some plain words",)] * 8, "text string")
+    learned = F.udf(lambda _: len(packing.word_ids(definition)), "int")
+    for cut in (packing.document_pieces, lengths.binary_pieces):
+        assert cut(docs, tokenizer_file()).count() >= 8
+        assert {r[0] for r in spark.range(8).select(learned("id")).collect()} == {0}

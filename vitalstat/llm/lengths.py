@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from vitalstat.llm.packing import DOCUMENT_END, TEXTS_AT_ONCE, word_ids
+from vitalstat.llm.packing import DOCUMENT_END, TEXTS_AT_ONCE, WordIds, cut_batches
 from vitalstat.llm.ranking import numbered
 from vitalstat.llm.storage import stored
 
@@ -42,9 +43,7 @@ def binary_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", long
         definition = file.read()
     end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
 
-    @F.arrow_udf(ArrayType(PIECE))
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids_of = word_ids(definition)
+    def cut(texts: pa.Array, ids_of: WordIds) -> pa.Array:
         counts, rows = [0], []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
@@ -59,6 +58,10 @@ def binary_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", long
         values = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * len(PIECE)
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(values, PIECE.names))
 
+    @F.arrow_udf(ArrayType(PIECE))
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut_batches(batches, definition, cut)
+
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), *PIECE.names, *PLACE)]
     return docs.select(*others, F.explode(pieces(F.col(f"`{text}`"))).alias("cut_")).select(*others, "cut_.*")
 

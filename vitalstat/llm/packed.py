@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vitalstat.llm.memory import then_release
+
 Columns = dict[str, np.ndarray]
 
 
@@ -45,7 +47,7 @@ def exchange(
 ) -> DataFrame:
     """Send packed columns to their buckets and let each bucket's receiver see all of them."""
     fields = ", ".join(["bucket int", *(f"{c} binary" for c in columns)])
-    return df.mapInArrow(send, fields).groupBy("bucket").applyInArrow(receive, schema)
+    return df.mapInArrow(lambda batches: then_release(send(batches)), fields).groupBy("bucket").applyInArrow(receive, schema)
 
 
 def bucket_count(df: DataFrame) -> int:

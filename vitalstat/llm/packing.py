@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from vitalstat.llm.memory import then_release
 from vitalstat.llm.ranking import running_total
 from vitalstat.llm.storage import stored
 
@@ -99,10 +101,27 @@ class WordIds(dict):
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
     """The ``WordIds`` of a tokenizer's JSON text. A process keeps the last one, so its next
-    tasks need not build the tokenizer or learn frequent words again."""
+    tasks need not build the tokenizer again."""
     return WordIds(Tokenizer.from_str(definition))
 
 
+def cut_batches(batches: Iterator[pa.Array], definition: str, cut: Callable[[pa.Array, WordIds], pa.Array]) -> Iterator[pa.Array]:
+    """``cut`` of every batch of a task's texts, with the ``WordIds`` of ``definition``.
+
+    The words learned serve the whole task and are forgotten after it, so that a process
+    without work stays small.
+    """
+    def each() -> Iterator[pa.Array]:
+        ids_of = word_ids(definition)
+        try:
+            for texts in batches:
+                yield cut(texts, ids_of)
+        finally:
+            ids_of.clear()
+
+    return then_release(each())
+
+
 def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """``docs`` without its text, one row per piece: piece, start, length, ids_crc32.
 
@@ -112,9 +131,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ca
         definition = file.read()
     end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
 
-    @F.arrow_udf(ArrayType(PIECE))
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids_of = word_ids(definition)
+    def cut(texts: pa.Array, ids_of: WordIds) -> pa.Array:
         counts, rows = [0], []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             words = [(text or "").encode().split() for text in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
@@ -127,6 +144,10 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ca
         values = [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(values, PIECE.names))
 
+    @F.arrow_udf(ArrayType(PIECE))
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut_batches(batches, definition, cut)
+
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), *PIECE.names)]
     return docs.select(*others, F.explode(pieces(F.col(f"`{text}`"))).alias("cut_")).select(*others, "cut_.*")
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitalstat.llm.columns import row_key, unused_name
+from vitalstat.llm.memory import then_release
 from vitalstat.llm.packed import bucket_count, exchange, pack, unpack
 from vitalstat.llm.words import mix, sequence_hashes, text_chunks, word_hashes
 
@@ -117,7 +118,7 @@ def key_bitmaps(texts: DataFrame, length: int, group: int) -> tuple[np.ndarray,
                         "key": keys.view(np.int64), "places": np.bincount(own, 1 + runs.repeats).astype(np.int64),
                         "suffixes": np.bincount(own, runs.size).astype(np.int64)})
 
-    keys = texts.mapInArrow(count, "key long, places long, suffixes long").groupBy("key").agg(
+    keys = texts.mapInArrow(lambda batches: then_release(count(batches)), "key long, places long, suffixes long").groupBy("key").agg(
         F.sum("places").alias("places"), F.sum("suffixes").alias("suffixes")).where("places > 1")
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     found = keys.groupBy(F.expr(f"(key & {KEY_BITS - 1}) div 64").alias("word")).agg(
@@ -251,8 +252,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str = "text", length: int =
 KEPT = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
 
 
-@F.arrow_udf(KEPT)
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words_before, removed, kept = [], [], []
     for text, cuts in zip(texts, spans):
         words = (text.as_py() or "").encode().split()  # bytes split at exactly the six separators
@@ -271,6 +271,11 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         ["n_words", "n_removed", "kept_text"])
 
 
+@F.arrow_udf(KEPT)
+def _without_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    return then_release(_cut_spans(texts, spans) for texts, spans in batches)
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35) -> DataFrame:
     """Every row of ``docs`` with n_words, n_removed and kept_text: its text without
     the words covered by a sequence of ``length`` words that also starts elsewhere.
