@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitalstat.operators.daily import FEED_COLUMNS, valid_daily_rows
 from vitalstat.operators.snapshots import resolve_duplicates
 from vitalstat.sources.tables import daily_feed
+from vitalstat.streaming import snapshot_changes
 from vitalstat.streaming.lakehouse import Lakehouse
 from vitalstat.streaming.snapshot_changes import STORED_COLUMNS, stored_lines, take_in_snapshots
 
@@ -68,3 +69,19 @@ def test_equals_a_loop_over_files(spark, scratch_dir, tables, request):
     chosen = [F.col(c).cast("string") for c in ("country_code", "observation_date", "population", "new_cases", "total_deaths")]
     assert rows(resolve_duplicates(valid_daily_rows(stored_lines(spark, lake))).select(*chosen)) == rows(
         resolve_duplicates(valid_daily_rows(feed)).select(*chosen))
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_whole_lines_are_dealt_once_and_only_changed_ones_stay(spark, monkeypatch, words):
+    monkeypatch.setattr(snapshot_changes, "MARK_WORDS", words)  # with one word, most lines share a bit
+    feed = [line("f1", 1, f"C{n}", "2021-01-01", str(n)) for n in range(200)] + [line("f1", 1, None, None, "x")] * 2
+    changed = [("f1", "C7", dt.date(2021, 1, 1), "v7"), ("f1", None, None, "v"), ("f2", "C8", dt.date(2021, 1, 1), "v8")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = snapshot_changes.changed_lines(spark.createDataFrame(feed, DDL), spark.createDataFrame(changed, snapshot_changes.CHANGED_DDL))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert rows(found) == sorted([(*feed[7], "v7"), (*feed[200], "v")], key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(") == 3  # the marks, the changed keys and the lines
